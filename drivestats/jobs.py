@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drivestats.operators import failures, prepare
+from drivestats.operators import drives, failures, fleet, prepare, quality
+from drivestats.schema import SMART_COUNTERS
 from drivestats.tables import landed_readings
 
 
@@ -61,3 +62,98 @@ def vault_failed_models(spark: SparkSession, tables: str) -> DataFrame:
 
 def daily_vault_totals(spark: SparkSession, tables: str) -> DataFrame:
     return failures.daily_vault_totals(_clean(spark, tables))
+
+
+# Fleet analytics -------------------------------------------------------------
+
+def daily_fleet_summary(spark: SparkSession, tables: str) -> DataFrame:
+    return fleet.daily_fleet_summary(_clean(spark, tables))
+
+
+def model_failure_rates(spark: SparkSession, tables: str) -> DataFrame:
+    return fleet.model_failure_rates(_clean(spark, tables))
+
+
+def vault_failure_rates(spark: SparkSession, tables: str) -> DataFrame:
+    return fleet.vault_failure_rates(_clean(spark, tables))
+
+
+def failures_by_capacity(spark: SparkSession, tables: str) -> DataFrame:
+    return fleet.failures_by_capacity(prepare.clean_readings(landed_readings(spark, tables), "capacity_bytes"))
+
+
+def daily_failures_by_model(spark: SparkSession, tables: str) -> DataFrame:
+    return fleet.daily_failures_by_model(_clean(spark, tables))
+
+
+def rolling_vault_failures_7d(spark: SparkSession, tables: str) -> DataFrame:
+    return fleet.rolling_vault_failures_7d(_clean(spark, tables))
+
+
+def cumulative_model_failures(spark: SparkSession, tables: str) -> DataFrame:
+    return fleet.cumulative_model_failures(_clean(spark, tables))
+
+
+def top_models_per_vault(spark: SparkSession, tables: str) -> DataFrame:
+    return fleet.top_models_per_vault(_clean(spark, tables))
+
+
+def vault_failure_spikes(spark: SparkSession, tables: str) -> DataFrame:
+    return fleet.vault_failure_spikes(_clean(spark, tables))
+
+
+def failed_model_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    return fleet.failed_model_pairs(_clean(spark, tables))
+
+
+def vault_model_mix(spark: SparkSession, tables: str) -> DataFrame:
+    return fleet.vault_model_mix(_clean(spark, tables))
+
+
+# Drives ----------------------------------------------------------------------
+
+def drive_lifecycle(spark: SparkSession, tables: str) -> DataFrame:
+    return drives.drive_lifecycle(_clean(spark, tables))
+
+
+def readings_after_failure(spark: SparkSession, tables: str) -> DataFrame:
+    return drives.readings_after_failure(_clean(spark, tables))
+
+
+def drive_reporting_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    return drives.drive_reporting_gaps(_clean(spark, tables))
+
+
+def pre_failure_trend(spark: SparkSession, tables: str) -> DataFrame:
+    readings = prepare.clean_readings(landed_readings(spark, tables), *SMART_COUNTERS)
+    return drives.pre_failure_trend(prepare.with_counters(readings))
+
+
+def survival_by_model(spark: SparkSession, tables: str) -> DataFrame:
+    return drives.survival_by_model(_clean(spark, tables))
+
+
+# Data quality ----------------------------------------------------------------
+
+def _valid(spark: SparkSession, tables: str) -> DataFrame:
+    return prepare.valid_lines(landed_readings(spark, tables))
+
+
+def repeated_readings(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.repeated_readings(_valid(spark, tables))
+
+
+def late_readings_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.late_readings_by_day(_valid(spark, tables))
+
+
+def ingest_validation_report(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.ingest_validation_report(landed_readings(spark, tables))
+
+
+def health_summary_by_model(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.health_summary_by_model(_valid(spark, tables))
+
+
+def attribute_coverage_by_model(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.attribute_coverage_by_model(_valid(spark, tables))
