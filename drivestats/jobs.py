@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drivestats.operators import drives, failures, fleet, prepare, quality
+from drivestats.operators import drives, failures, fleet, prepare, quality, reconcile, saved
+from drivestats.plans import maintenance
 from drivestats.schema import SMART_COUNTERS
-from drivestats.tables import landed_readings
+from drivestats.session import job_dir
+from drivestats.tables import RUNS, SAVED_DAILY, SAVED_MODELS, SAVED_VAULTS, landed_readings, load_table
 
 
 def _clean(spark: SparkSession, tables: str) -> DataFrame:
@@ -157,3 +159,99 @@ def health_summary_by_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def attribute_coverage_by_model(spark: SparkSession, tables: str) -> DataFrame:
     return quality.attribute_coverage_by_model(_valid(spark, tables))
+
+
+# Saved results ---------------------------------------------------------------
+
+def _saved(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    return load_table(spark, tables, name)
+
+
+def failure_series(spark: SparkSession, tables: str) -> DataFrame:
+    return saved.failure_series(_saved(spark, tables, SAVED_DAILY))
+
+
+def daily_vault_options(spark: SparkSession, tables: str) -> DataFrame:
+    return saved.daily_vault_options(_saved(spark, tables, SAVED_DAILY))
+
+
+def select_models(spark: SparkSession, tables: str) -> DataFrame:
+    return saved.select_models(_saved(spark, tables, SAVED_MODELS))
+
+
+def model_options(spark: SparkSession, tables: str) -> DataFrame:
+    return saved.model_options(_saved(spark, tables, SAVED_MODELS))
+
+
+def select_vaults(spark: SparkSession, tables: str) -> DataFrame:
+    return saved.select_vaults(_saved(spark, tables, SAVED_VAULTS))
+
+
+def ranked_vault_options(spark: SparkSession, tables: str) -> DataFrame:
+    return saved.ranked_vault_options(_saved(spark, tables, SAVED_VAULTS))
+
+
+def listed_models(spark: SparkSession, tables: str) -> DataFrame:
+    return saved.listed_models(_saved(spark, tables, SAVED_VAULTS))
+
+
+def dedupe_saved_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Rewrites the collections without copies below the shared folder."""
+    return maintenance.dedupe_collections(
+        _saved(spark, tables, SAVED_DAILY),
+        _saved(spark, tables, SAVED_MODELS),
+        _saved(spark, tables, SAVED_VAULTS),
+        job_dir(spark, "dedupe"),
+    )
+
+
+def latest_vault_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    return saved.latest_vault_ranking(load_table(spark, tables, RUNS), _saved(spark, tables, SAVED_VAULTS))
+
+
+def vault_rank_history(spark: SparkSession, tables: str) -> DataFrame:
+    return saved.vault_rank_history(load_table(spark, tables, RUNS), _saved(spark, tables, SAVED_VAULTS))
+
+
+# Reconciliation --------------------------------------------------------------
+
+def _pair(spark: SparkSession, tables: str) -> tuple[int, int]:
+    pair = reconcile.run_pair(load_table(spark, tables, RUNS))
+    if pair is None:
+        raise ValueError("no dataset label has two runs to compare")
+    return pair
+
+
+def reconcile_daily_failures(spark: SparkSession, tables: str) -> DataFrame:
+    return reconcile.reconcile_daily_failures(_saved(spark, tables, SAVED_DAILY), *_pair(spark, tables))
+
+
+def reconcile_model_rankings(spark: SparkSession, tables: str) -> DataFrame:
+    return reconcile.reconcile_model_rankings(_saved(spark, tables, SAVED_MODELS), *_pair(spark, tables))
+
+
+def reconcile_vault_rankings(spark: SparkSession, tables: str) -> DataFrame:
+    return reconcile.reconcile_vault_rankings(_saved(spark, tables, SAVED_VAULTS), *_pair(spark, tables))
+
+
+def reconcile_summary(spark: SparkSession, tables: str) -> DataFrame:
+    return reconcile.reconcile_summary(
+        _saved(spark, tables, SAVED_DAILY),
+        _saved(spark, tables, SAVED_MODELS),
+        _saved(spark, tables, SAVED_VAULTS),
+        *_pair(spark, tables),
+    )
+
+
+def reconcile_runs_by_dataset(spark: SparkSession, tables: str) -> DataFrame:
+    return reconcile.reconcile_runs_by_dataset(
+        load_table(spark, tables, RUNS),
+        _saved(spark, tables, SAVED_DAILY),
+        _saved(spark, tables, SAVED_MODELS),
+        _saved(spark, tables, SAVED_VAULTS),
+    )
+
+
+def run_agreement_by_input(spark: SparkSession, tables: str) -> DataFrame:
+    runs = load_table(spark, tables, RUNS)
+    return reconcile.run_agreement_by_input(runs, reconcile_runs_by_dataset(spark, tables))
