@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from drivestats.operators import drives, failures, fleet, prepare, quality, reconcile, saved
-from drivestats.plans import maintenance
+from drivestats.plans import checks, export, incremental, ingest, maintenance, publish
 from drivestats.schema import SMART_COUNTERS
 from drivestats.session import job_dir
 from drivestats.tables import RUNS, SAVED_DAILY, SAVED_MODELS, SAVED_VAULTS, landed_readings, load_table
@@ -255,3 +255,50 @@ def reconcile_runs_by_dataset(spark: SparkSession, tables: str) -> DataFrame:
 def run_agreement_by_input(spark: SparkSession, tables: str) -> DataFrame:
     runs = load_table(spark, tables, RUNS)
     return reconcile.run_agreement_by_input(runs, reconcile_runs_by_dataset(spark, tables))
+
+
+# Pipelines -------------------------------------------------------------------
+
+def ingest_curated_readings(spark: SparkSession, tables: str) -> DataFrame:
+    return ingest.ingest(spark, landed_readings(spark, tables), job_dir(spark, "ingest"))
+
+
+def _curated_parquet(spark: SparkSession, tables: str) -> DataFrame:
+    return ingest.ingest(spark, landed_readings(spark, tables), job_dir(spark, "ingest"), formats=("parquet",))
+
+
+def publish_results_files(spark: SparkSession, tables: str) -> DataFrame:
+    return publish.publish_files(_curated_parquet(spark, tables), job_dir(spark, "results"))
+
+
+def publish_results_documents(spark: SparkSession, tables: str) -> DataFrame:
+    return publish.publish_documents(_curated_parquet(spark, tables), job_dir(spark, "documents"))
+
+
+def cross_check_paths(spark: SparkSession, tables: str) -> DataFrame:
+    return checks.cross_check(landed_readings(spark, tables))
+
+
+def compare_input_formats(spark: SparkSession, tables: str) -> DataFrame:
+    raw = landed_readings(spark, tables)
+    paths = ingest.curated_paths(job_dir(spark, "ingest"))
+    ingest.ingest(spark, raw, paths["parquet"].rsplit("/", 1)[0])
+    inputs = {"csv": paths["csv"], "avro": paths["avro"], "parquet": paths["parquet"], "raw": prepare.clean_readings(raw)}
+    return checks.compare_sources(spark, inputs)
+
+
+def export_daily_failures_csv(spark: SparkSession, tables: str) -> DataFrame:
+    q1 = failures.daily_vault_failures(_clean(spark, tables))
+    return export.export_daily_failures_csv(spark, q1, job_dir(spark, "export") + "/query_1.csv")
+
+
+def export_ranking_report(spark: SparkSession, tables: str) -> DataFrame:
+    readings = _clean(spark, tables)
+    return export.export_ranking_report(
+        spark, failures.top_failed_models(readings), failures.top_failed_vaults(readings),
+        job_dir(spark, "export") + "/query_2.csv",
+    )
+
+
+def incremental_ingest_upsert(spark: SparkSession, tables: str) -> DataFrame:
+    return incremental.incremental_ingest(spark, landed_readings(spark, tables), job_dir(spark, "upsert"))

@@ -25,7 +25,8 @@ from drivestats.functions.parsing import WHITE_SPACE, plain_digits, reading_day,
 from drivestats.schema import READING_COLUMNS, SMART_COUNTERS
 
 
-def _reading_values() -> list[Column]:
+def reading_values() -> list[Column]:
+    """The five curated columns as expressions over a landed line."""
     return [
         reading_day("date").alias("date"),
         F.col("serial_number"),
@@ -54,7 +55,7 @@ def clean_readings(raw: DataFrame, *extra: str | Column) -> DataFrame:
     re-sent readings are kept as they are.  ``extra`` appends further
     columns or expressions over the raw line (for example ``"source_file"``).
     """
-    return valid_lines(raw).select(*_reading_values(), *extra)
+    return valid_lines(raw).select(*reading_values(), *extra)
 
 
 def project_readings(raw: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def project_readings(raw: DataFrame) -> DataFrame:
     NULL, NULL)``; ``-5`` and `` 1040`` read as numbers, ``1012.0`` and
     non-ASCII digits as NULL.  No line raises.
     """
-    return raw.select(*_reading_values())
+    return raw.select(*reading_values())
 
 
 def with_counters(df: DataFrame, counters: tuple[str, ...] = SMART_COUNTERS) -> DataFrame:
