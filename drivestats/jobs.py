@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drivestats.operators import drives, failures, fleet, prepare, quality, reconcile, saved
-from drivestats.plans import checks, export, incremental, ingest, maintenance, publish
+from drivestats.operators import approx, drives, failures, fleet, prepare, quality, reconcile, saved
+from drivestats.plans import checks, export, health_models, incremental, ingest, maintenance, publish
 from drivestats.schema import SMART_COUNTERS
 from drivestats.session import job_dir
 from drivestats.tables import RUNS, SAVED_DAILY, SAVED_MODELS, SAVED_VAULTS, landed_readings, load_table
@@ -302,3 +302,29 @@ def export_ranking_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def incremental_ingest_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return incremental.incremental_ingest(spark, landed_readings(spark, tables), job_dir(spark, "upsert"))
+
+
+# Approximate and learned -----------------------------------------------------
+
+def approx_drives_per_vault_day(spark: SparkSession, tables: str) -> DataFrame:
+    return approx.approx_drives_per_vault_day(_clean(spark, tables))
+
+
+def approx_temperature_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    return approx.approx_temperature_quantiles(_valid(spark, tables))
+
+
+def approx_top_failed_models(spark: SparkSession, tables: str) -> DataFrame:
+    return approx.approx_top_failed_models(_clean(spark, tables))
+
+
+def _with_counters(spark: SparkSession, tables: str) -> DataFrame:
+    return prepare.with_counters(prepare.clean_readings(landed_readings(spark, tables), *SMART_COUNTERS))
+
+
+def failure_risk_model(spark: SparkSession, tables: str) -> DataFrame:
+    return health_models.failure_risk_model(_with_counters(spark, tables), job_dir(spark, "risk-model"))
+
+
+def drive_health_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    return health_models.drive_health_clusters(_with_counters(spark, tables), job_dir(spark, "health-clusters"))
