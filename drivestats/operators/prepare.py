@@ -25,20 +25,25 @@ from drivestats.functions.parsing import WHITE_SPACE, plain_digits, reading_day,
 from drivestats.schema import READING_COLUMNS, SMART_COUNTERS
 
 
-def reading_values() -> list[Column]:
-    """The five curated columns as expressions over a landed line."""
+def reading_values(strict: bool = False) -> list[Column]:
+    """The five curated columns as expressions over a landed line.
+
+    With ``strict`` the line is known to be valid, so its vault id is plain
+    digits and converts with a direct cast, without the lenient checks.
+    """
+    vault = F.col("vault_id").try_cast("int") if strict else strict_int("vault_id")
     return [
         reading_day("date").alias("date"),
         F.col("serial_number"),
         F.col("model"),
         strict_int("failure").alias("failure"),
-        strict_int("vault_id").alias("vault_id"),
+        vault.alias("vault_id"),
     ]
 
 
 def is_valid_line() -> Column:
     """Strict validity of a landed line: its vault id is plain digits within INT."""
-    return plain_digits("vault_id")
+    return F.col("vault_id").isNotNull() & plain_digits("vault_id")
 
 
 def valid_lines(raw: DataFrame) -> DataFrame:
@@ -55,7 +60,7 @@ def clean_readings(raw: DataFrame, *extra: str | Column) -> DataFrame:
     re-sent readings are kept as they are.  ``extra`` appends further
     columns or expressions over the raw line (for example ``"source_file"``).
     """
-    return valid_lines(raw).select(*reading_values(), *extra)
+    return valid_lines(raw).select(*reading_values(strict=True), *extra)
 
 
 def project_readings(raw: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from drivestats.functions.lists import model_set_text
 from drivestats.operators.prepare import is_valid_line, reading_values
 from drivestats.operators.reconcile import compare_keyed
-from drivestats.plans.results import result_aggregate, three_results
+from drivestats.plans.results import materialized_aggregate, three_results
 from drivestats.schema import RESULT_NAMES
 from drivestats.sources.files import load_dataset
 
@@ -60,11 +60,12 @@ def cross_check(raw: DataFrame, k: int = 10) -> DataFrame:
     Left is lenient preparation with healthy vaults eligible; right is
     strict preparation with only failed vaults ranked.  Both come from one
     scan of the landed lines: the lenient conversion carries a validity
-    flag, and one grouping-sets aggregate sums each side separately (a
-    valid line has the same vault id under both preparations).
+    flag, and one grouping-sets aggregate, checkpointed once, sums each
+    side separately (a valid line has the same vault id under both
+    preparations).
     """
     readings = raw.select(*reading_values(), is_valid_line().alias("valid"))
-    agg = result_aggregate(readings, {"left": F.lit(True), "right": F.col("valid")})
+    agg = materialized_aggregate(readings, {"left": F.lit(True), "right": F.col("valid")})
     left = keyed_results(*three_results(agg, "left", k, include_healthy=True))
     right = keyed_results(*three_results(agg, "right", k, include_healthy=False))
     return compare_results(left, right)
@@ -78,16 +79,17 @@ def compare_sources(
     ``inputs`` maps a name to curated readings or to a path loaded by its
     file extension (an unknown extension raises, naming the supported
     formats).  One row per input and result: its row count, the
-    reference's row count and the keys that do not match.  All
-    comparisons form one plan, in which the reference results appear
-    several times; Spark computes their shuffle once and reuses it.
+    reference's row count and the keys that do not match.  Each input is
+    scanned once: its result aggregate is checkpointed, then all three
+    results and comparisons read the checkpoint.
     """
     frames = {name: load_dataset(spark, src) if isinstance(src, str) else src for name, src in inputs.items()}
-    ref_keyed = keyed_results(*three_results(result_aggregate(frames[reference]), k=k))
+    aggs = {name: materialized_aggregate(df) for name, df in frames.items()}
+    ref_keyed = keyed_results(*three_results(aggs[reference], k=k))
     names = spark.createDataFrame([(r,) for r in RESULT_NAMES], "result string")
     out = None
-    for name, df in frames.items():
-        cmp = compare_results(keyed_results(*three_results(result_aggregate(df), k=k)), ref_keyed)
+    for name, agg in aggs.items():
+        cmp = compare_results(keyed_results(*three_results(agg, k=k)), ref_keyed)
         stats = cmp.groupBy("result").agg(
             F.sum(F.when(F.col("status") != "right_only", 1).otherwise(0)).alias("rows"),
             F.sum(F.when(F.col("status") != "left_only", 1).otherwise(0)).alias("reference_rows"),

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from drivestats.plans.results import result_aggregate, three_results
+from drivestats.plans.results import materialized_aggregate, three_results
 from drivestats.schema import RESULT_NAMES
 from drivestats.sources.documents import save_documents
 from drivestats.sources.files import save_csv
@@ -44,22 +43,19 @@ def published_rows(q1: DataFrame, q21: DataFrame, q22: DataFrame) -> DataFrame:
 
 
 def _publish(readings: DataFrame, write, k: int) -> DataFrame:
-    agg = result_aggregate(readings).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        results = three_results(agg, k=k)
-        for name, df in zip(RESULT_NAMES, results):
-            write(name, df)
-        return published_rows(*results)
-    finally:
-        agg.unpersist()
+    results = three_results(materialized_aggregate(readings), k=k)
+    for name, df in zip(RESULT_NAMES, results):
+        write(name, df)
+    return published_rows(*results)
 
 
 def publish_files(readings: DataFrame, out_root: str, k: int = 10) -> DataFrame:
     """Write ``query_1``, ``query_2_1`` and ``query_2_2`` as headered CSV
     folders below ``out_root``, replacing earlier output.
 
-    The three results share one aggregate, computed once and kept while
-    the three folders are written.  Returns the published rows.
+    The three results share one aggregate, computed from one scan and
+    checkpointed before the three folders are written.  Returns the
+    published rows.
     """
     root = out_root.rstrip("/")
     return _publish(readings, lambda name, df: save_csv(df, f"{root}/{name}"), k)

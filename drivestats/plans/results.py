@@ -8,7 +8,9 @@ that two preparations of the same scan, for example lenient and strict,
 are computed side by side without reading the input twice.
 
 The aggregate has one row per group, so it is small (days × vaults plus
-models plus vaults) whatever the size of the readings.
+models plus vaults) whatever the size of the readings; pipelines that
+derive several results from it checkpoint it once
+(:func:`materialized_aggregate`).
 """
 
 from __future__ import annotations
@@ -42,6 +44,18 @@ def result_aggregate(readings: DataFrame, sides: Mapping[str, Column] | None = N
     ).agg(*aggs, F.grouping_id().alias("gid"))
 
 
+def materialized_aggregate(readings: DataFrame, sides: Mapping[str, Column] | None = None) -> DataFrame:
+    """:func:`result_aggregate`, computed now and checkpointed to the shared folder.
+
+    Each result reads only some of the aggregate's columns, so Catalyst
+    would prune the aggregate differently per result and scan the input
+    once per result.  Checkpointing the (small) aggregate computes it from
+    one scan and keeps it on shared storage, where it survives the loss of
+    executors.
+    """
+    return result_aggregate(readings, sides).checkpoint(eager=True)
+
+
 def _side_rows(agg: DataFrame, gid: int, side: str) -> DataFrame:
     return agg.filter((F.col("gid") == gid) & (F.col(f"{side}_rows") > 0))
 
