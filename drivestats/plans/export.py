@@ -25,22 +25,28 @@ def _header(spark: SparkSession, text: str, section: int) -> DataFrame:
     return spark.range(1).select(F.lit(section).alias("section"), F.lit(0).alias("n"), F.lit(text).alias("line"))
 
 
-def _write_lines(sections: DataFrame, path: str) -> DataFrame:
+def _write_lines(sections: DataFrame, path: str, mode: str) -> DataFrame:
     lines = sections.select(
         F.row_number().over(Window.orderBy("section", "n")).cast("int").alias("line_no"), "line"
     )
-    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(path)
+    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.mode(mode).text(path)
     return lines
 
 
-def export_daily_failures_csv(spark: SparkSession, q1: DataFrame, path: str) -> DataFrame:
-    """Write the daily result as one headered CSV file in result order."""
+def export_daily_failures_csv(spark: SparkSession, q1: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the daily result as one headered CSV file in result order.
+
+    ``path`` is a folder that receives the single file; pass
+    ``mode="overwrite"`` to replace an earlier export there.
+    """
     order = [F.desc("count"), F.asc_nulls_first("date"), F.asc_nulls_first("vault_id")]
     body = _numbered(q1, order, csv_line(F.date_format("date", "yyyy-MM-dd"), F.col("vault_id"), F.col("count")), 0, 0)
-    return _write_lines(_header(spark, "date,vault_id,count", 0).unionByName(body), path)
+    return _write_lines(_header(spark, "date,vault_id,count", 0).unionByName(body), path, mode)
 
 
-def export_ranking_report(spark: SparkSession, q21: DataFrame, q22: DataFrame, path: str) -> DataFrame:
+def export_ranking_report(
+    spark: SparkSession, q21: DataFrame, q22: DataFrame, path: str, mode: str = "errorifexists"
+) -> DataFrame:
     """Write both rankings as one text file, each under its own header."""
     models = _numbered(
         q21, [F.desc_nulls_last("failures_count"), F.asc_nulls_first("model")],
@@ -56,7 +62,7 @@ def export_ranking_report(spark: SparkSession, q21: DataFrame, q22: DataFrame, p
         .unionByName(_header(spark, "vault_id,failures_count,list_of_models", 1))
         .unionByName(vaults)
     )
-    return _write_lines(sections, path)
+    return _write_lines(sections, path, mode)
 
 
 def _duck_field(x: str) -> str:

@@ -99,7 +99,7 @@ def failure_risk_model(readings: DataFrame, model_path: str, horizon: int = 7, s
         ]
     )
     model = pipeline.fit(train)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     scored = PipelineModel.load(model_path).transform(score)
     return scored.select(
         "date", "serial_number", vector_to_array("probability")[1].alias("risk"), F.col("label").cast("int")
@@ -128,5 +128,5 @@ def drive_health_clusters(readings: DataFrame, model_path: str, k: int = 5, seed
         ]
     )
     model = pipeline.fit(logged)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     return model.transform(logged).select("serial_number", "model", "last_date", F.col("cluster").cast("int"), *inputs)

@@ -8,14 +8,16 @@ wins, and identical repeated lines count once.
 
 State lives under one folder:
 
-* ``versions/v=<n>``: the complete curated table after batch ``n``,
-  written in full before it is committed;
-* ``rejected/v=<n>``: valid lines of batch ``n`` without a day or a drive
-  id, which cannot be keyed and are set aside;
-* ``log/<n>.json``: the commit record of batch ``n`` (its files).  A
-  version counts only once its record exists, so a run stopped at any
-  point resumes from the last committed batch without applying a file
-  twice or losing one; an uncommitted version is simply written again.
+* ``versions/v=<n>-<attempt>``: the complete curated table after batch
+  ``n``, written in full before it is committed;
+* ``rejected/v=<n>-<attempt>``: valid lines of batch ``n`` without a day
+  or a drive id, which cannot be keyed and are set aside;
+* ``log/<n>.json``: the commit record of batch ``n``: its files and the
+  folders of the attempt that completed.  A version counts only once its
+  record exists, so a run stopped at any point resumes from the last
+  committed batch without applying a file twice or losing one.  An
+  attempt that never committed is left where it is and ignored; every
+  attempt writes to new folders, so nothing is ever overwritten.
 
 Each batch rewrites the table (copy-on-write).  The new version joins
 the previous one with the batch on the key, and the batch's winners are
@@ -26,6 +28,7 @@ beyond that key's own copies.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +65,7 @@ def _committed(spark: SparkSession, root: str) -> list[dict]:
 
 def _commit(spark: SparkSession, root: str, record: dict) -> None:
     fs, path = _hadoop_fs(spark, f"{root}/log/{record['batch']}.json")
-    stream = fs.create(path, True)
+    stream = fs.create(path, False)
     try:
         stream.write(bytearray(json.dumps(record), "utf-8"))
     finally:
@@ -107,21 +110,24 @@ def incremental_ingest(
     files = [r["source_file"] for r in raw.select("source_file").distinct().orderBy("source_file").collect()]
     pending = [f for f in files if f not in applied]
     batch_no = done[-1]["batch"] if done else 0
+    table = done[-1]["table"] if done else None
     runs = 0
     while pending and (max_batches is None or runs < max_batches):
         chosen, pending = pending[:files_per_batch], pending[files_per_batch:]
         rows = clean_readings(raw.filter(F.col("source_file").isin(chosen)), "source_file", "line_no")
         keyed = rows.filter(F.col("date").isNotNull() & F.col("serial_number").isNotNull())
         rejected = rows.filter(F.col("date").isNull() | F.col("serial_number").isNull())
-        current = spark.read.parquet(f"{root}/versions/v={batch_no}") if batch_no else None
+        current = spark.read.parquet(table) if table else None
         batch_no += 1
-        rejected.write.mode("overwrite").parquet(f"{root}/rejected/v={batch_no}")
-        upsert(current, keyed).write.mode("overwrite").parquet(f"{root}/versions/v={batch_no}")
-        _commit(spark, root, {"batch": batch_no, "files": chosen})
+        attempt = f"v={batch_no}-{uuid.uuid4().hex[:12]}"
+        table = f"{root}/versions/{attempt}"
+        rejected.write.mode("errorifexists").parquet(f"{root}/rejected/{attempt}")
+        upsert(current, keyed).write.mode("errorifexists").parquet(table)
+        _commit(spark, root, {"batch": batch_no, "files": chosen, "table": table})
         runs += 1
-    if not batch_no:
+    if not table:
         return spark.createDataFrame([], clean_readings(raw, "source_file", "line_no").schema)
-    return spark.read.parquet(f"{root}/versions/v={batch_no}")
+    return spark.read.parquet(table)
 
 
 # Reference SQL (DuckDB): the final curated table over a view ``drive_readings``.

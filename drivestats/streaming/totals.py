@@ -2,10 +2,10 @@
 
 A stateful ``groupBy`` keeps the running values per key in Spark's state
 store.  Each micro-batch emits the keys it changed (update mode), and
-``foreachBatch`` writes them to ``<out>/batch_id=<n>``, replacing that
-folder if the batch is run again after a failure, so output is
-idempotent.  The current value of a key is its row from the latest
-batch; :func:`latest` reads it back.
+``foreachBatch`` appends them to ``<out>/batch_id=<n>``.  A batch run
+again after a failure recomputes the same values from the same saved
+state, so a repeated write only adds identical rows.  The current value
+of a key is its value in the latest batch; :func:`latest` reads it back.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def maintain(stream: DataFrame, keys: list[str], aggs: list[Column], out: str, c
     root = out.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{root}/batch_id={batch_id}")
 
     writer = stream.groupBy(*keys).agg(*aggs).writeStream.outputMode("update").foreachBatch(write_batch)
     run_until_caught_up(writer, checkpoint)
