@@ -85,22 +85,31 @@ def pre_failure_trend(readings: DataFrame, days_before: int = 7) -> DataFrame:
     ``days_before`` days earlier (largest value that day, NULL if none).
 
     ``readings`` must carry the counters as numbers
-    (:func:`drivestats.operators.prepare.with_counters`).
+    (:func:`drivestats.operators.prepare.with_counters`).  The readings are
+    joined on ``(serial_number, date)`` to just the two wanted days of
+    each failed drive, an equi-join whose key table is two rows per
+    failure.
     """
     fd = failure_dates(readings)
-    rows = _dated_drives(readings).join(fd, "serial_number")
-    before = F.date_sub("failure_date", days_before)
-    rows = rows.filter((F.col("date") == F.col("failure_date")) | (F.col("date") == before))
-    at_fail = F.col("date") == F.col("failure_date")
-    earlier = F.col("date") == before
+    wanted = fd.select(
+        "serial_number",
+        "failure_date",
+        F.explode(
+            F.array(
+                F.struct(F.col("failure_date").alias("date"), F.lit(True).alias("at_failure")),
+                F.struct(F.date_sub("failure_date", days_before).alias("date"), F.lit(False).alias("at_failure")),
+            )
+        ).alias("day"),
+    ).select("serial_number", "failure_date", "day.date", "day.at_failure")
+    rows = _dated_drives(readings).join(wanted, ["serial_number", "date"])
     aggs = []
     for counter, short in (
         ("s5_reallocated_sectors", "s5"),
         ("s187_uncorrectable_errors", "s187"),
         ("s197_pending_sectors", "s197"),
     ):
-        aggs.append(F.max(F.when(at_fail, F.col(counter))).alias(f"{short}_at_failure"))
-        aggs.append(F.max(F.when(earlier, F.col(counter))).alias(f"{short}_7d_before"))
+        aggs.append(F.max(F.when(F.col("at_failure"), F.col(counter))).alias(f"{short}_at_failure"))
+        aggs.append(F.max(F.when(~F.col("at_failure"), F.col(counter))).alias(f"{short}_7d_before"))
     return rows.groupBy("serial_number", "failure_date").agg(*aggs)
 
 

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivestats.operators.prepare import clean_readings
+from drivestats.session import persisted
 
 KEY = ["date", "serial_number"]
 COLUMNS = ["date", "serial_number", "model", "failure", "vault_id", "source_file", "line_no"]
@@ -114,15 +115,16 @@ def incremental_ingest(
     runs = 0
     while pending and (max_batches is None or runs < max_batches):
         chosen, pending = pending[:files_per_batch], pending[files_per_batch:]
-        rows = clean_readings(raw.filter(F.col("source_file").isin(chosen)), "source_file", "line_no")
-        keyed = rows.filter(F.col("date").isNotNull() & F.col("serial_number").isNotNull())
-        rejected = rows.filter(F.col("date").isNull() | F.col("serial_number").isNull())
         current = spark.read.parquet(table) if table else None
         batch_no += 1
         attempt = f"v={batch_no}-{uuid.uuid4().hex[:12]}"
         table = f"{root}/versions/{attempt}"
-        rejected.write.mode("errorifexists").parquet(f"{root}/rejected/{attempt}")
-        upsert(current, keyed).write.mode("errorifexists").parquet(table)
+        batch = clean_readings(raw.filter(F.col("source_file").isin(chosen)), "source_file", "line_no")
+        with persisted(batch) as rows:
+            keyed = rows.filter(F.col("date").isNotNull() & F.col("serial_number").isNotNull())
+            rejected = rows.filter(F.col("date").isNull() | F.col("serial_number").isNull())
+            rejected.write.mode("errorifexists").parquet(f"{root}/rejected/{attempt}")
+            upsert(current, keyed).write.mode("errorifexists").parquet(table)
         _commit(spark, root, {"batch": batch_no, "files": chosen, "table": table})
         runs += 1
     if not table:

@@ -8,9 +8,12 @@ mount); a machine-local folder would lose state with its executor.
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,3 +36,17 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` below :func:`shared_dir`."""
     return f"{shared_dir(spark)}/drivestats/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextlib.contextmanager
+def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
+    """Keep ``df`` cached while a block reads it several times, then release it.
+
+    Cached blocks lost with an executor are recomputed from lineage, so
+    this only saves work; it never changes results.
+    """
+    cached = df.persist(level)
+    try:
+        yield cached
+    finally:
+        cached.unpersist()

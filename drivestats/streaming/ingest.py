@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivestats.operators.prepare import clean_readings, quarantine_invalid_readings
+from drivestats.session import persisted
 from drivestats.streaming.source import landed_stream, run_until_caught_up
 
 LINE_ID = ["source_file", "line_no"]
@@ -51,13 +52,10 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, curated: str, quarantine
     seen = _seen(spark, [curated, quarantine], files)
     if seen is not None:
         lines = lines.join(seen.distinct(), LINE_ID, "left_anti")
-    lines = lines.persist()
-    try:
-        good = clean_readings(lines, "source_file", "line_no").select(*CURATED_COLUMNS)
+    with persisted(lines) as new_lines:
+        good = clean_readings(new_lines, "source_file", "line_no").select(*CURATED_COLUMNS)
         good.write.mode("append").partitionBy("source_file").parquet(curated)
-        quarantine_invalid_readings(lines).write.mode("append").partitionBy("source_file").parquet(quarantine)
-    finally:
-        lines.unpersist()
+        quarantine_invalid_readings(new_lines).write.mode("append").partitionBy("source_file").parquet(quarantine)
 
 
 def stream_ingest_dedup(
