@@ -76,6 +76,10 @@ def model_failure_rates(spark: SparkSession, tables: str) -> DataFrame:
     return fleet.model_failure_rates(_clean(spark, tables))
 
 
+def model_afr_confidence(spark: SparkSession, tables: str) -> DataFrame:
+    return fleet.model_afr_confidence(_clean(spark, tables))
+
+
 def vault_failure_rates(spark: SparkSession, tables: str) -> DataFrame:
     return fleet.vault_failure_rates(_clean(spark, tables))
 

@@ -60,6 +60,32 @@ def model_failure_rates(readings: DataFrame) -> DataFrame:
     )
 
 
+def model_afr_confidence(readings: DataFrame, z: float = 1.96) -> DataFrame:
+    """Annualised failure rate per model with a Poisson confidence interval.
+
+    Failed drive days are treated as a Poisson count over the model's
+    drive days; the bounds use Byar's approximation of the exact Poisson
+    interval (``z`` 1.96 for 95%).  A model with few drive days gets a wide
+    interval, so a high rate from a handful of failures is not over-read.
+    Zero failures give a lower bound of 0.
+    """
+    f = F.col("failures").cast("double")
+    lower = F.when(
+        f > 0, f * F.pow(1.0 - 1.0 / (9.0 * f) - F.lit(z) / (3.0 * F.sqrt(f)), 3)
+    ).otherwise(F.lit(0.0))
+    g = f + 1.0
+    upper = g * F.pow(1.0 - 1.0 / (9.0 * g) + F.lit(z) / (3.0 * F.sqrt(g)), 3)
+    scale = F.lit(365.0 * 100.0) / F.col("drive_days")
+    return _rates(readings, "model").select(
+        "model",
+        "drive_days",
+        "failures",
+        (f * scale).alias("afr_percent"),
+        (lower * scale).alias("afr_low_percent"),
+        (upper * scale).alias("afr_high_percent"),
+    )
+
+
 def vault_failure_rates(readings: DataFrame) -> DataFrame:
     """Drive days, failed drive days and failures per 1000 drive days per vault."""
     return _rates(readings, "vault_id").withColumn(
@@ -194,6 +220,17 @@ SELECT model, count(*) AS drive_days, CAST(sum(failed) AS BIGINT) AS failures,
        sum(failed) / count(*) * 365.0 * 100.0 AS afr_percent
 FROM drive_days GROUP BY model"""
 
+MODEL_AFR_CONFIDENCE_SQL = f"""{_CLEAN}, {_DRIVE_DAYS.format(key='model', src='clean')},
+r AS (SELECT model, count(*) AS drive_days, CAST(sum(failed) AS BIGINT) AS failures FROM drive_days GROUP BY model)
+SELECT model, drive_days, failures,
+       failures * 36500.0 / drive_days AS afr_percent,
+       CASE WHEN failures > 0
+            THEN failures * pow(1 - 1 / (9.0 * failures) - 1.96 / (3 * sqrt(failures)), 3) ELSE 0.0 END
+         * 36500.0 / drive_days AS afr_low_percent,
+       (failures + 1) * pow(1 - 1 / (9.0 * (failures + 1)) + 1.96 / (3 * sqrt(failures + 1)), 3)
+         * 36500.0 / drive_days AS afr_high_percent
+FROM r"""
+
 VAULT_FAILURE_RATES_SQL = f"""{_CLEAN}, {_DRIVE_DAYS.format(key='vault_id', src='clean')}
 SELECT vault_id, count(*) AS drive_days, CAST(sum(failed) AS BIGINT) AS failures,
        sum(failed) * 1000.0 / count(*) AS failures_per_1000

@@ -115,3 +115,15 @@ def test_parsing_rules(spark):
         (D(2026, 2, 3), 12, -5, False), (D(2026, 2, 3), None, None, False), (None, 7, None, False)
     ]
     assert spark.range(1).select(parsing.plain_digits(F.lit("0042"))).first()[0] is True
+
+
+def test_afr_interval_brackets_the_rate(spark, tables):
+    from drivestats.operators import fleet
+    from drivestats.tables import landed_readings
+
+    got = fleet.model_afr_confidence(prepare.clean_readings(landed_readings(spark, tables))).collect()
+    assert got
+    for r in got:
+        assert 0.0 <= r["afr_low_percent"] <= r["afr_percent"] <= r["afr_high_percent"]
+        if r["failures"] == 0:
+            assert r["afr_low_percent"] == 0.0 and r["afr_high_percent"] > 0.0
