@@ -164,7 +164,7 @@ def survival_by_model(readings: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over a view ``drive_readings`` of the landed lines.
+# Expected-result SQL (DuckDB) over a view ``drive_readings`` of the landed lines.
 _DATED = f"WITH clean AS ({CLEAN_READINGS_SQL}), dated AS (SELECT * FROM clean WHERE serial_number IS NOT NULL AND date IS NOT NULL)"
 
 DRIVE_LIFECYCLE_SQL = f"""{_DATED}

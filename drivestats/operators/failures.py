@@ -129,7 +129,7 @@ def daily_vault_totals(readings: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over a view ``drive_readings`` of the landed lines.
+# Expected-result SQL (DuckDB) over a view ``drive_readings`` of the landed lines.
 _CLEAN = f"WITH clean AS ({CLEAN_READINGS_SQL})"
 
 DAILY_VAULT_FAILURES_SQL = f"""{_CLEAN}

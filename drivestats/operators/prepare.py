@@ -101,7 +101,7 @@ def quarantine_invalid_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the two preparations and the quarantine, over
+# Expected-result SQL (DuckDB) for the two preparations and the quarantine, over
 # a view ``drive_readings`` of the landed lines.  Other modules build on
 # these fragments.
 _DUCK_SPACE = " || ".join(f"chr({ord(ch)})" for ch in WHITE_SPACE)

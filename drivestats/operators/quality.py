@@ -127,7 +127,7 @@ def attribute_coverage_by_model(valid: DataFrame) -> DataFrame:
     return long.select("model", "attribute", "readings", "reported", (F.col("reported") / F.col("readings")).alias("share"))
 
 
-# Reference SQL (DuckDB) over a view ``drive_readings`` of the landed lines.
+# Expected-result SQL (DuckDB) over a view ``drive_readings`` of the landed lines.
 _VALID = f"valid AS (SELECT *, {DUCK_DAY} AS day FROM drive_readings WHERE {DUCK_VALID})"
 
 REPEATED_READINGS_SQL = f"""WITH {_VALID}

@@ -288,7 +288,7 @@ def run_pair(runs: DataFrame) -> tuple[int, int] | None:
     return int(left), int(other["run_id"])
 
 
-# Reference SQL (DuckDB) over views of the run log and saved collections,
+# Expected-result SQL (DuckDB) over views of the run log and saved collections,
 # comparing the runs chosen by :func:`run_pair`.
 RUN_PAIR_SQL = """ranked AS (
   SELECT dataset_label, run_id, started_at,

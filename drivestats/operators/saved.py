@@ -164,7 +164,7 @@ def vault_rank_history(runs: DataFrame, saved_vaults: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over views of the saved collections.
+# Expected-result SQL (DuckDB) over views of the saved collections.
 FAILURE_SERIES_SQL = "SELECT run_id, date, count FROM saved_daily_failures"
 
 DAILY_VAULT_OPTIONS_SQL = "SELECT DISTINCT run_id, vault_id FROM saved_daily_failures"

@@ -104,7 +104,7 @@ def compare_sources(
     return out
 
 
-# Reference SQL (DuckDB) over a view ``drive_readings`` of the landed lines.
+# Expected-result SQL (DuckDB) over a view ``drive_readings`` of the landed lines.
 def _sides_sql() -> tuple[str, str]:
     from drivestats.operators.failures import _VAULT_LIST
     from drivestats.operators.prepare import CLEAN_READINGS_SQL, PROJECT_READINGS_SQL

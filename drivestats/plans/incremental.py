@@ -132,7 +132,7 @@ def incremental_ingest(
     return spark.read.parquet(table)
 
 
-# Reference SQL (DuckDB): the final curated table over a view ``drive_readings``.
+# Expected-result SQL (DuckDB): the final curated table over a view ``drive_readings``.
 def _final_table_sql() -> str:
     from drivestats.operators.prepare import clean_with
 

@@ -68,7 +68,7 @@ def publish_documents(
     return _publish(readings, lambda name, df: save_documents(df, out_root, name, mode=mode, database=database), k)
 
 
-# Reference SQL (DuckDB): the published rows over a view ``drive_readings``.
+# Expected-result SQL (DuckDB): the published rows over a view ``drive_readings``.
 def _published_sql() -> str:
     from drivestats.operators.failures import (
         DAILY_VAULT_FAILURES_SQL,

@@ -89,5 +89,5 @@ FROM (SELECT date, vault_id, arg_min(struct_pack(source_file := source_file, lin
       FROM r WHERE running >= 2 GROUP BY date, vault_id)"""
 
 
-# Reference SQL (DuckDB): the alerts with the default threshold over a view ``drive_readings``.
+# Expected-result SQL (DuckDB): the alerts with the default threshold over a view ``drive_readings``.
 ALERTS_SQL = _alerts_sql()

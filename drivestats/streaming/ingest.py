@@ -75,5 +75,5 @@ def _dedup_sql() -> str:
 FROM drive_readings WHERE {DUCK_VALID}"""
 
 
-# Reference SQL (DuckDB): the curated result over a view ``drive_readings``.
+# Expected-result SQL (DuckDB): the curated result over a view ``drive_readings``.
 CURATED_LINES_SQL = _dedup_sql()
