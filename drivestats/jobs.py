@@ -33,7 +33,10 @@ def project_readings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quarantine_invalid_readings(spark: SparkSession, tables: str) -> DataFrame:
-    return prepare.quarantine_invalid_readings(landed_readings(spark, tables))
+    """Ingests the landed lines and returns the quarantine written beside the curated copy."""
+    root = job_dir(spark, "ingest")
+    ingest.ingest(spark, landed_readings(spark, tables), root, formats=("parquet",))
+    return spark.read.parquet(ingest.quarantine_path(root))
 
 
 # Failure queries -------------------------------------------------------------

@@ -15,6 +15,11 @@ def curated_paths(root: str) -> dict[str, str]:
     return {fmt: f"{root.rstrip('/')}/{name}" for fmt, name in CURATED_FILES.items()}
 
 
+def quarantine_path(root: str) -> str:
+    """Where :func:`ingest` writes the lines that validation drops."""
+    return f"{root.rstrip('/')}/quarantine.parquet"
+
+
 def ingest(
     spark: SparkSession,
     raw: DataFrame,
@@ -32,7 +37,7 @@ def ingest(
     """
     paths = curated_paths(out_root)
     write_table(clean_readings(raw), paths["parquet"], partition_by=partition_by)
-    write_table(quarantine_invalid_readings(raw), f"{out_root.rstrip('/')}/quarantine.parquet")
+    write_table(quarantine_invalid_readings(raw), quarantine_path(out_root))
     curated = load_dataset(spark, paths["parquet"])
     for fmt in formats:
         if fmt != "parquet":
