@@ -90,26 +90,25 @@ def approx_top_failed_models(readings: DataFrame, share: float = 0.01, error: fl
     less than half of it, and each estimate is within ``error`` of the
     total below the true value.  Memory per task is bounded by the number
     of counters, ``ceil(1 / error)``, whatever the number of models.
+
+    The per-partition summaries (at most ``counters + 1`` rows per
+    partition) are checkpointed once; the total and the final prune
+    amount are then read as two numbers, and the estimates are one
+    filter over the merged summary.
     """
     counters = max(math.ceil(1.0 / error), math.ceil(2.0 / share))
     failed = readings.filter(F.col("failure") > 0).select("model", "failure")
-    parts = failed.mapInPandas(_summarise(counters), _SUMMARY_SCHEMA)
-    total = parts.filter("is_total").agg(F.sum("weight").alias("total"))
+    parts = failed.mapInPandas(_summarise(counters), _SUMMARY_SCHEMA).checkpoint(eager=True)
+    total = parts.filter("is_total").agg(F.sum("weight")).first()[0] or 0
     merged = (
         parts.filter(~F.col("is_total"))
         .groupBy("model_is_null", "model")
         .agg(F.sum("weight").alias("weight"))
     )
-    ranked = merged.orderBy(F.desc("weight")).limit(counters + 1)
-    cut = ranked.agg(
-        F.when(F.count(F.lit(1)) > counters, F.min("weight")).otherwise(F.lit(0)).alias("delta")
-    )
-    one = F.lit(1).alias("_one")
-    scalars = F.broadcast(total.select("total", one).join(cut.select("delta", one), "_one"))
-    estimated = merged.withColumn("_one", F.lit(1)).join(scalars, "_one").withColumn(
-        "est_failures", (F.col("weight") - F.col("delta")).cast("bigint")
-    )
-    keep = F.col("est_failures") >= (F.lit(share) - F.lit(1.0 / (counters + 1))) * F.col("total")
-    return estimated.filter(keep & (F.col("est_failures") > 0)).select(
-        F.when(~F.col("model_is_null"), F.col("model")).alias("model"), "est_failures"
+    top = merged.orderBy(F.desc("weight")).limit(counters + 1).agg(F.count(F.lit(1)), F.min("weight")).first()
+    delta = top[1] if top[0] > counters else 0
+    est = (F.col("weight") - F.lit(delta)).cast("bigint")
+    keep = (est >= F.lit((share - 1.0 / (counters + 1)) * total)) & (est > 0)
+    return merged.filter(keep).select(
+        F.when(~F.col("model_is_null"), F.col("model")).alias("model"), est.alias("est_failures")
     )

@@ -70,7 +70,11 @@ def _numeric_features(df: DataFrame) -> list[str]:
 
 
 def scoring_start(days: DataFrame, window_days: int = 7) -> DataFrame:
-    """The first of the last ``window_days`` distinct days present, as one row."""
+    """The first of the last ``window_days`` distinct days present, as one row.
+
+    The distinct days are few (the day span), so the top-k runs on one
+    small aggregate.
+    """
     last = days.select("date").distinct().orderBy(F.desc("date")).limit(window_days)
     return last.agg(F.min("date").alias("score_from"))
 
@@ -84,12 +88,11 @@ def failure_risk_model(readings: DataFrame, model_path: str, horizon: int = 7, s
     for every scored drive day.
     """
     feats = risk_features(drive_days(readings), horizon)
-    start = F.broadcast(scoring_start(feats).withColumn("_one", F.lit(1)))
-    feats = feats.withColumn("_one", F.lit(1)).join(start, "_one").drop("_one")
+    score_from = scoring_start(feats).first()["score_from"]
     numeric = _numeric_features(feats)
     feats = feats.fillna(-1, numeric).fillna("(no model)", ["model"])
-    train = feats.filter(F.col("date") < F.date_sub("score_from", horizon))
-    score = feats.filter(F.col("date") >= F.col("score_from"))
+    train = feats.filter(F.col("date") < F.date_sub(F.lit(score_from), horizon))
+    score = feats.filter(F.col("date") >= F.lit(score_from))
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="model", outputCol="model_ix", handleInvalid="keep"),
