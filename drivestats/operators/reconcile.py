@@ -229,8 +229,12 @@ def _paired(saved: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def reconcile_runs_by_dataset(
     runs: DataFrame, saved_daily: DataFrame, saved_models: DataFrame, saved_vaults: DataFrame
 ) -> DataFrame:
-    """Every run compared with its dataset's reference run, in one job."""
-    pairs = reference_runs(runs).filter(F.col("run_id") != F.col("reference_run_id"))
+    """Every run compared with its dataset's reference run, in one job.
+
+    The run pairs (one row per compared run) are checkpointed once, since
+    each of the three comparisons and the final table read them.
+    """
+    pairs = reference_runs(runs).filter(F.col("run_id") != F.col("reference_run_id")).checkpoint(eager=True)
 
     def mismatches(saved, keys, value, name, single=False):
         left, right = _paired(saved, pairs)
