@@ -6,23 +6,25 @@ replaces an earlier reading of the same drive day (corrections re-send
 readings with changed values); within a file the larger line number
 wins, and identical repeated lines count once.
 
-State lives under one folder:
+The table is kept as one folder of Parquet files per day, and a batch
+rewrites only the days it touches (a landed file holds about a week of
+days plus a few late readings), so the cost of a batch follows the batch,
+not the history.  State lives under one folder:
 
-* ``versions/v=<n>-<attempt>``: the complete curated table after batch
-  ``n``, written in full before it is committed;
+* ``versions/v=<n>-<attempt>/day=<yyyy-MM-dd>``: the new rows of each
+  day touched by batch ``n``;
 * ``rejected/v=<n>-<attempt>``: valid lines of batch ``n`` without a day
   or a drive id, which cannot be keyed and are set aside;
 * ``log/<n>.json``: the commit record of batch ``n``: its files and the
-  folders of the attempt that completed.  A version counts only once its
-  record exists, so a run stopped at any point resumes from the last
-  committed batch without applying a file twice or losing one.  An
-  attempt that never committed is left where it is and ignored; every
-  attempt writes to new folders, so nothing is ever overwritten.
-
-Each batch rewrites the table (copy-on-write).  The new version joins
-the previous one with the batch on the key, and the batch's winners are
-chosen by one aggregate per key, so no key's rows gather in one task
-beyond that key's own copies.
+  current folder of every day.  A batch counts only once its record
+  exists, so a run stopped at any point resumes from the last committed
+  batch without applying a file twice or losing one.  An attempt that
+  never committed is left where it is and ignored; every attempt writes
+  to new folders, so nothing is ever overwritten.
+
+Within a touched day, the batch's winners are chosen by one aggregate per
+key and replace the day's earlier rows by an anti-join on the key, so no
+key's rows gather in one task beyond that key's own copies.
 """
 
 from __future__ import annotations
@@ -92,6 +94,10 @@ def upsert(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return kept.unionByName(winners)
 
 
+def _read_days(spark: SparkSession, folders: list[str]) -> DataFrame | None:
+    return spark.read.parquet(*folders).select(*COLUMNS) if folders else None
+
+
 def incremental_ingest(
     spark: SparkSession,
     raw: DataFrame,
@@ -111,25 +117,29 @@ def incremental_ingest(
     files = [r["source_file"] for r in raw.select("source_file").distinct().orderBy("source_file").collect()]
     pending = [f for f in files if f not in applied]
     batch_no = done[-1]["batch"] if done else 0
-    table = done[-1]["table"] if done else None
+    days: dict[str, str] = dict(done[-1]["days"]) if done else {}
     runs = 0
     while pending and (max_batches is None or runs < max_batches):
         chosen, pending = pending[:files_per_batch], pending[files_per_batch:]
-        current = spark.read.parquet(table) if table else None
         batch_no += 1
         attempt = f"v={batch_no}-{uuid.uuid4().hex[:12]}"
-        table = f"{root}/versions/{attempt}"
         batch = clean_readings(raw.filter(F.col("source_file").isin(chosen)), "source_file", "line_no")
         with persisted(batch) as rows:
             keyed = rows.filter(F.col("date").isNotNull() & F.col("serial_number").isNotNull())
             rejected = rows.filter(F.col("date").isNull() | F.col("serial_number").isNull())
             rejected.write.mode("errorifexists").parquet(f"{root}/rejected/{attempt}")
-            upsert(current, keyed).write.mode("errorifexists").parquet(table)
-        _commit(spark, root, {"batch": batch_no, "files": chosen, "table": table})
+            day_text = F.date_format("date", "yyyy-MM-dd")
+            touched = [r["day"] for r in keyed.select(day_text.alias("day")).distinct().collect()]
+            current = _read_days(spark, [days[d] for d in touched if d in days])
+            updated = upsert(current, keyed).withColumn("day", day_text)
+            updated.write.mode("errorifexists").partitionBy("day").parquet(f"{root}/versions/{attempt}")
+        days.update({d: f"{root}/versions/{attempt}/day={d}" for d in touched})
+        _commit(spark, root, {"batch": batch_no, "files": chosen, "days": days})
         runs += 1
-    if not table:
+    table = _read_days(spark, sorted(days.values()))
+    if table is None:
         return spark.createDataFrame([], clean_readings(raw, "source_file", "line_no").schema)
-    return spark.read.parquet(table)
+    return table
 
 
 # Expected-result SQL (DuckDB): the final curated table over a view ``drive_readings``.
