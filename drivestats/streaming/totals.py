@@ -6,10 +6,17 @@ store.  Each micro-batch emits the keys it changed (update mode), and
 again after a failure recomputes the same values from the same saved
 state, so a repeated write only adds identical rows.  The current value
 of a key is its value in the latest batch; :func:`latest` reads it back.
+
+A long-running stream accumulates one small folder per batch.
+:func:`compact` writes the current values as a snapshot beside the
+batches; :func:`latest` then reads the newest complete snapshot plus the
+batches after it, so reading stays proportional to the keys, not to the
+number of batches.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,13 +39,62 @@ def maintain(stream: DataFrame, keys: list[str], aggs: list[Column], out: str, c
     run_until_caught_up(writer, checkpoint)
 
 
+def _snapshot_root(out: str) -> str:
+    return f"{out.rstrip('/')}_snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, out: str) -> tuple[int, str] | None:
+    """``(last batch covered, folder)`` of the newest complete snapshot."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(_snapshot_root(out))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        path = status.getPath()
+        name = path.getName()
+        if not name.startswith("upto=") or not fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            continue
+        upto = int(name.split("=", 1)[1].split("-", 1)[0])
+        if best is None or upto > best[0]:
+            best = (upto, path.toString())
+    return best
+
+
 def latest(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> DataFrame:
     """The latest emitted values of every key."""
     rows = spark.read.parquet(out)
+    snapshot = _newest_snapshot(spark, out)
+    if snapshot is not None:
+        upto, folder = snapshot
+        base = spark.read.parquet(folder).withColumn("batch_id", F.lit(upto))
+        rows = base.unionByName(rows.filter(F.col("batch_id") > upto).select(*base.columns))
     last = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return last.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> str:
+    """Write the current value of every key as a snapshot and return its folder.
+
+    The snapshot covers every batch written so far.  It is written to a
+    new folder and counts only once complete, so a stream may keep
+    running meanwhile; batches are never removed by this.
+    """
+    covered = spark.read.parquet(out).agg(F.max("batch_id")).first()[0]
+    if covered is None:
+        raise ValueError(f"no batches in {out}")
+    folder = f"{_snapshot_root(out)}/upto={covered}-{uuid.uuid4().hex[:12]}"
+    rows = spark.read.parquet(out).filter(F.col("batch_id") <= covered)
+    snapshot = _newest_snapshot(spark, out)
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot[1]).withColumn("batch_id", F.lit(snapshot[0]))
+        rows = base.unionByName(rows.filter(F.col("batch_id") > snapshot[0]).select(*base.columns))
+    current = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+    current.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).write.mode("errorifexists").parquet(folder)
+    return folder
+
+
 def stream_daily_vault_failures(
     spark: SparkSession,
     landing: str,

@@ -85,3 +85,17 @@ def test_alerts_fire_once_at_the_first_reaching_row(spark, scratch):
         ("2024-03-01", 1): ("f_a.csv", 3, 2),
         ("2024-03-02", 2): ("f_b.csv", 3, 2),
     }
+
+
+def test_compacted_totals_read_the_same(spark, scratch):
+    a = _land(spark, scratch, "f_a.csv", FILE_A)
+    landing = os.path.join(scratch, "landing", "*")
+    out, ck = os.path.join(scratch, "m"), os.path.join(scratch, "mk")
+    totals.stream_model_failure_totals(spark, landing, out, ck)
+    totals.compact(spark, out, ["model"], ["failures_count"])
+    b = _land(spark, scratch, "f_b.csv", FILE_B)
+    after = totals.stream_model_failure_totals(spark, landing, out, ck)
+    expected = failures.model_failure_totals(prepare.clean_readings(a.unionByName(b)))
+    assert _rows(after) == _rows(expected)
+    totals.compact(spark, out, ["model"], ["failures_count"])
+    assert _rows(totals.latest(spark, out, ["model"], ["failures_count"])) == _rows(expected)
