@@ -202,7 +202,7 @@ SELECT fd.serial_number, fd.failure_date,
 FROM fd JOIN dated d USING (serial_number)
 GROUP BY fd.serial_number, fd.failure_date"""
 
-SURVIVAL_BY_MODEL_SQL = f"""{_DATED},
+SURVIVAL_BY_MODEL_SQL = f"""WITH RECURSIVE {_DATED.removeprefix('WITH ')},
 entry AS (SELECT serial_number, min(date) AS entry_date FROM dated GROUP BY serial_number),
 drive AS (
   SELECT e.serial_number,
@@ -215,10 +215,14 @@ km AS (
   SELECT g.model, g.t,
          (SELECT count(*) FROM drive d WHERE d.model IS NOT DISTINCT FROM g.model AND d.t >= g.t) AS at_risk,
          (SELECT count(*) FROM drive d WHERE d.model IS NOT DISTINCT FROM g.model AND d.t = g.t AND d.failed) AS failures
-  FROM grid g)
-SELECT model, t, at_risk, failures,
-       exp(sum(ln(CASE WHEN at_risk > 0 AND failures < at_risk THEN 1.0 - failures / at_risk ELSE 1.0 END))
-           OVER (PARTITION BY model ORDER BY t ROWS UNBOUNDED PRECEDING))
-       * CASE WHEN bool_or(at_risk > 0 AND failures = at_risk) OVER (PARTITION BY model ORDER BY t ROWS UNBOUNDED PRECEDING)
-              THEN 0.0 ELSE 1.0 END AS survival
-FROM km"""
+  FROM grid g),
+factors AS (
+  SELECT model, t, at_risk, failures,
+         CASE WHEN at_risk > 0 THEN 1.0::DOUBLE - CAST(failures AS DOUBLE) / at_risk ELSE 1.0::DOUBLE END AS factor
+  FROM km),
+curve AS (
+  SELECT model, t, at_risk, failures, factor AS survival FROM factors WHERE t = 0
+  UNION ALL
+  SELECT f.model, f.t, f.at_risk, f.failures, c.survival * f.factor
+  FROM curve c JOIN factors f ON f.model IS NOT DISTINCT FROM c.model AND f.t = c.t + 1)
+SELECT model, t, at_risk, failures, survival FROM curve"""

@@ -70,11 +70,13 @@ def model_afr_confidence(readings: DataFrame, z: float = 1.96) -> DataFrame:
     Zero failures give a lower bound of 0.
     """
     f = F.col("failures").cast("double")
-    lower = F.when(
-        f > 0, f * F.pow(1.0 - 1.0 / (9.0 * f) - F.lit(z) / (3.0 * F.sqrt(f)), 3)
-    ).otherwise(F.lit(0.0))
+
+    def cube(x):
+        return x * x * x
+
+    lower = F.when(f > 0, f * cube(1.0 - 1.0 / (9.0 * f) - F.lit(z) / (3.0 * F.sqrt(f)))).otherwise(F.lit(0.0))
     g = f + 1.0
-    upper = g * F.pow(1.0 - 1.0 / (9.0 * g) + F.lit(z) / (3.0 * F.sqrt(g)), 3)
+    upper = g * cube(1.0 - 1.0 / (9.0 * g) + F.lit(z) / (3.0 * F.sqrt(g)))
     scale = F.lit(365.0 * 100.0) / F.col("drive_days")
     return _rates(readings, "model").select(
         "model",
@@ -221,15 +223,15 @@ SELECT model, count(*) AS drive_days, CAST(sum(failed) AS BIGINT) AS failures,
 FROM drive_days GROUP BY model"""
 
 MODEL_AFR_CONFIDENCE_SQL = f"""{_CLEAN}, {_DRIVE_DAYS.format(key='model', src='clean')},
-r AS (SELECT model, count(*) AS drive_days, CAST(sum(failed) AS BIGINT) AS failures FROM drive_days GROUP BY model)
-SELECT model, drive_days, failures,
-       failures * 36500.0 / drive_days AS afr_percent,
-       CASE WHEN failures > 0
-            THEN failures * pow(1 - 1 / (9.0 * failures) - 1.96 / (3 * sqrt(failures)), 3) ELSE 0.0 END
-         * 36500.0 / drive_days AS afr_low_percent,
-       (failures + 1) * pow(1 - 1 / (9.0 * (failures + 1)) + 1.96 / (3 * sqrt(failures + 1)), 3)
-         * 36500.0 / drive_days AS afr_high_percent
-FROM r"""
+r AS (SELECT model, count(*) AS drive_days, CAST(sum(failed) AS BIGINT) AS failures FROM drive_days GROUP BY model),
+x AS (SELECT model, drive_days, failures, CAST(failures AS DOUBLE) AS f, CAST(failures AS DOUBLE) + 1.0::DOUBLE AS g,
+             36500.0::DOUBLE / drive_days AS scale FROM r),
+y AS (SELECT *, 1.0::DOUBLE - 1.0::DOUBLE / (9.0::DOUBLE * f) - 1.96::DOUBLE / (3.0::DOUBLE * sqrt(f)) AS lo,
+                1.0::DOUBLE - 1.0::DOUBLE / (9.0::DOUBLE * g) + 1.96::DOUBLE / (3.0::DOUBLE * sqrt(g)) AS hi FROM x)
+SELECT model, drive_days, failures, f * scale AS afr_percent,
+       (CASE WHEN f > 0 THEN f * (lo * lo * lo) ELSE 0.0::DOUBLE END) * scale AS afr_low_percent,
+       (g * (hi * hi * hi)) * scale AS afr_high_percent
+FROM y"""
 
 VAULT_FAILURE_RATES_SQL = f"""{_CLEAN}, {_DRIVE_DAYS.format(key='vault_id', src='clean')}
 SELECT vault_id, count(*) AS drive_days, CAST(sum(failed) AS BIGINT) AS failures,
