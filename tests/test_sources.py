@@ -126,3 +126,25 @@ def test_export_ranking_report_quotes_fields(spark, scratch):
         "vault_id,failures_count,list_of_models", '5,1,"A,""B"""', "6,0,",
     ]
     assert _file_lines(path) == lines
+
+
+def test_csv_inference_and_append(spark, scratch):
+    df = spark.createDataFrame(TRICKY, CURATED_SCHEMA)
+    path = os.path.join(scratch, "filtered.csv")
+    files.write_table(df, path)
+    files.write_table(df, path, mode="append")
+    inferred = files.load_dataset(spark, path, schema=None, infer_schema=True)
+    assert inferred.count() == 2 * df.count()
+    assert dict(inferred.dtypes)["vault_id"] == "int"
+    typed = files.load_dataset(spark, path, infer_schema=True)
+    assert typed.schema == CURATED_SCHEMA
+    assert _multiset(typed) == sorted(_multiset(df) * 2, key=repr)
+
+
+def test_ingest_partitioned_by_day(spark, scratch):
+    raw = dirty(spark)
+    curated = ingest.ingest(spark, raw, scratch, formats=("parquet", "avro"), partition_by=("date",))
+    assert _multiset(curated) == _multiset(prepare.clean_readings(raw))
+    assert any(name.startswith("date=") for name in os.listdir(ingest.curated_paths(scratch)["parquet"]))
+    back = files.load_dataset(spark, ingest.curated_paths(scratch)["avro"])
+    assert _multiset(back) == _multiset(prepare.clean_readings(raw))
