@@ -148,3 +148,11 @@ def test_ingest_partitioned_by_day(spark, scratch):
     assert any(name.startswith("date=") for name in os.listdir(ingest.curated_paths(scratch)["parquet"]))
     back = files.load_dataset(spark, ingest.curated_paths(scratch)["avro"])
     assert _multiset(back) == _multiset(prepare.clean_readings(raw))
+
+
+def test_mongodb_backend_needs_the_connector(spark, scratch):
+    df = spark.createDataFrame(TRICKY, CURATED_SCHEMA)
+    with pytest.raises(Exception, match="(?i)mongodb"):
+        documents.save_documents(df, scratch, "query_1", backend="mongodb", options={"connection.uri": "mongodb://example.invalid"})
+    with pytest.raises(ValueError):
+        documents.save_documents(df, scratch, "query_1", backend="couch")
