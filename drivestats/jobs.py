@@ -111,6 +111,10 @@ def vault_failure_spikes(spark: SparkSession, tables: str) -> DataFrame:
     return fleet.vault_failure_spikes(_clean(spark, tables))
 
 
+def vault_failure_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    return fleet.vault_failure_anomalies(_clean(spark, tables))
+
+
 def failed_model_pairs(spark: SparkSession, tables: str) -> DataFrame:
     return fleet.failed_model_pairs(_clean(spark, tables))
 

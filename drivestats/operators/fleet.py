@@ -171,6 +171,43 @@ def vault_failure_spikes(readings: DataFrame, factor: float = 3.0, minimum: int
     )
 
 
+def vault_failure_anomalies(readings: DataFrame, min_failures: int = 2, min_z: float = 3.0) -> DataFrame:
+    """Vault days with more failed drive days than their model mix predicts.
+
+    Each model's daily failure probability is its failed drive days over
+    its drive days across the whole fleet.  A vault day's expected
+    failures are the sum, over its drive days, of their model's
+    probability; a vault day is flagged when it has at least
+    ``min_failures`` failed drive days and its excess over the
+    expectation is at least ``min_z`` Poisson standard deviations.
+    Unlike a multiple of the vault's own mean, this does not flag a vault
+    only because it holds failure-prone models.
+
+    The per-model rates are one row per model (the catalogue), joined to
+    per-vault-day counts by model; both sides are aggregates, and the
+    planner broadcasts the rates when they are small at run time.
+    """
+    days = _drive_days(readings.withColumn("vm", F.struct("vault_id", "model")), "vm").select(
+        F.col("vm.vault_id").alias("vault_id"), F.col("vm.model").alias("model"), "date", "serial_number", "failed"
+    )
+    rates = days.groupBy("model").agg((F.sum("failed") / F.count(F.lit(1))).alias("rate"))
+    per_model = days.groupBy("vault_id", "date", "model").agg(
+        F.count(F.lit(1)).alias("drive_days"), F.sum("failed").alias("failures")
+    )
+    joined = per_model.join(rates, per_model["model"].eqNullSafe(rates["model"])).drop(rates["model"])
+    per_day = joined.groupBy("vault_id", "date").agg(
+        F.sum("drive_days").alias("drive_days"),
+        F.sum("failures").cast("bigint").alias("failures"),
+        F.sum(F.col("drive_days") * F.col("rate")).alias("expected"),
+    )
+    z = (F.col("failures") - F.col("expected")) / F.sqrt(F.col("expected"))
+    return (
+        per_day.withColumn("z_score", F.when(F.col("expected") > 0, z))
+        .filter((F.col("failures") >= min_failures) & F.coalesce(F.col("z_score") >= min_z, F.col("expected") == 0))
+        .select("vault_id", "date", "drive_days", "failures", "expected", "z_score")
+    )
+
+
 def failed_model_pairs(readings: DataFrame) -> DataFrame:
     """Pairs of different models that failed in the same vault on the same day.
 
@@ -280,6 +317,23 @@ m AS (SELECT vault_id, date, failures_day AS failures,
 SELECT vault_id, date, failures, vault_daily_mean FROM m
 WHERE failures >= 2 AND failures >= 3 * vault_daily_mean"""
 
+VAULT_FAILURE_ANOMALIES_SQL = f"""{_CLEAN},
+days AS (
+  SELECT vault_id, model, date, serial_number, max(CASE WHEN failure = 1 THEN 1 ELSE 0 END) AS failed
+  FROM clean WHERE date IS NOT NULL AND serial_number IS NOT NULL
+  GROUP BY vault_id, model, date, serial_number),
+rates AS (SELECT model, sum(failed) / count(*) AS rate FROM days GROUP BY model),
+per_model AS (SELECT vault_id, date, model, count(*) AS drive_days, sum(failed) AS failures
+              FROM days GROUP BY vault_id, date, model),
+per_day AS (
+  SELECT p.vault_id, p.date, sum(p.drive_days) AS drive_days, CAST(sum(p.failures) AS BIGINT) AS failures,
+         sum(p.drive_days * r.rate) AS expected
+  FROM per_model p JOIN rates r ON p.model IS NOT DISTINCT FROM r.model GROUP BY p.vault_id, p.date)
+SELECT vault_id, date, CAST(drive_days AS BIGINT) AS drive_days, failures, expected,
+       CASE WHEN expected > 0 THEN (failures - expected) / sqrt(expected) END AS z_score
+FROM per_day
+WHERE failures >= 2 AND coalesce((failures - expected) / sqrt(CASE WHEN expected > 0 THEN expected END) >= 3, expected = 0)"""
+
 FAILED_MODEL_PAIRS_SQL = f"""{_CLEAN},
 f AS (SELECT DISTINCT date, vault_id, model FROM clean
       WHERE date IS NOT NULL AND model IS NOT NULL AND failure > 0)

@@ -127,3 +127,31 @@ def test_afr_interval_brackets_the_rate(spark, tables):
         assert 0.0 <= r["afr_low_percent"] <= r["afr_percent"] <= r["afr_high_percent"]
         if r["failures"] == 0:
             assert r["afr_low_percent"] == 0.0 and r["afr_high_percent"] > 0.0
+
+
+def test_vault_anomaly_scores_match_brute_force(spark, tables):
+    import math
+
+    from drivestats.operators import fleet
+    from drivestats.tables import landed_readings
+
+    clean = prepare.clean_readings(landed_readings(spark, tables))
+    got = {
+        (r["vault_id"], r["date"]): (r["failures"], r["expected"], r["z_score"])
+        for r in fleet.vault_failure_anomalies(clean, min_failures=0, min_z=-1e9).collect()
+    }
+    pdf = clean.filter("date IS NOT NULL AND serial_number IS NOT NULL").toPandas()
+    pdf["failed"] = (pdf["failure"] == 1).astype(int)
+    pdf["model"] = pdf["model"].fillna("\0null")
+    days = pdf.groupby(["vault_id", "model", "date", "serial_number"], as_index=False)["failed"].max()
+    rates = days.groupby("model")["failed"].mean()
+    days["p"] = days["model"].map(rates)
+    per_day = days.groupby(["vault_id", "date"]).agg(failures=("failed", "sum"), expected=("p", "sum"))
+    assert len(got) == len(per_day)
+    for (vault, day), row in per_day.iterrows():
+        failures, expected, z = got[(vault, day)]
+        assert failures == row["failures"]
+        assert math.isclose(expected, row["expected"], rel_tol=1e-9)
+        assert math.isclose(z, (row["failures"] - row["expected"]) / math.sqrt(row["expected"]), rel_tol=1e-9, abs_tol=1e-12)
+    strict = fleet.vault_failure_anomalies(clean).collect()
+    assert all(r["failures"] >= 2 and r["z_score"] >= 3 for r in strict)
