@@ -20,3 +20,13 @@ def test_ingest_save_and_query(spark, small_tables, scratch):
     assert main(["query", "top_failed_models", small_tables, "--out", os.path.join(scratch, "q")]) == 0
     assert spark.read.parquet(os.path.join(scratch, "q")).count() == 10
     assert main(["query", "no_such_query", small_tables]) == 2
+
+
+def test_check_and_compare_commands(spark, small_tables, scratch, capsys):
+    landed = table_path(small_tables, "drive_readings")
+    assert main(["ingest", landed, scratch]) == 0
+    assert main(["compare", landed, scratch]) == 0
+    out = capsys.readouterr().out
+    assert "query_2_2" in out and "parquet" in out
+    assert main(["check", landed]) == 0
+    assert "status" in capsys.readouterr().out
