@@ -71,7 +71,7 @@ def stream_failure_alerts(
     rows = clean_readings(landed_stream(spark, landing, files_per_batch), "source_file", "line_no")
     writer = failure_alerts(rows, threshold).writeStream.format("parquet").option("path", out).outputMode("append")
     run_until_caught_up(writer, checkpoint)
-    return spark.read.parquet(out)
+    return spark.read.schema(ALERT_SCHEMA).parquet(out)
 
 
 def _alerts_sql() -> str:

@@ -26,6 +26,9 @@ from drivestats.streaming.source import landed_stream, run_until_caught_up
 
 LINE_ID = ["source_file", "line_no"]
 CURATED_COLUMNS = ["source_file", "line_no", "date", "serial_number", "model", "failure", "vault_id"]
+CURATED_LINES_SCHEMA = (
+    "source_file string, line_no bigint, date date, serial_number string, model string, failure int, vault_id int"
+)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -65,7 +68,9 @@ def stream_ingest_dedup(
     stream = landed_stream(spark, landing, files_per_batch)
     writer = stream.writeStream.foreachBatch(lambda df, _: ingest_batch(spark, df, curated, quarantine))
     run_until_caught_up(writer, checkpoint)
-    return spark.read.parquet(curated).select(*CURATED_COLUMNS)
+    if not _exists(spark, curated):
+        return spark.createDataFrame([], CURATED_LINES_SCHEMA)
+    return spark.read.schema(CURATED_LINES_SCHEMA).parquet(curated).select(*CURATED_COLUMNS)
 
 
 def _dedup_sql() -> str:

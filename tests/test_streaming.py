@@ -99,3 +99,14 @@ def test_compacted_totals_read_the_same(spark, scratch):
     assert _rows(after) == _rows(expected)
     totals.compact(spark, out, ["model"], ["failures_count"])
     assert _rows(totals.latest(spark, out, ["model"], ["failures_count"])) == _rows(expected)
+
+
+def test_streams_with_only_invalid_lines(spark, scratch):
+    _land(spark, scratch, "f_h.csv", [("date", "serial_number", "model", "failure", "vault_id"), ("2024-03-01", "S1", "A", "1", "x")])
+    landing = os.path.join(scratch, "landing", "*")
+    curated = ingest.stream_ingest_dedup(
+        spark, landing, os.path.join(scratch, "c"), os.path.join(scratch, "q"), os.path.join(scratch, "ck")
+    )
+    assert curated.count() == 0 and curated.columns == ingest.CURATED_COLUMNS
+    fired = alerts.stream_failure_alerts(spark, landing, os.path.join(scratch, "a"), os.path.join(scratch, "ak"))
+    assert fired.count() == 0
