@@ -57,6 +57,7 @@ def test_lenient_preparation_keeps_false_header_model(spark):
 
 
 def test_header_only_input_gives_typed_empty_results(spark):
+    # A made-up landed file holding only its header line.
     raw = landed(spark, [("date", "serial_number", "model", "failure", "vault_id")])
     clean = prepare.clean_readings(raw)
     q1 = failures.daily_vault_failures(clean)
@@ -67,6 +68,7 @@ def test_header_only_input_gives_typed_empty_results(spark):
 
 
 def test_repeats_nulls_and_unreadable_values(spark):
+    # Made-up lines with the kinds of damage that landed files carry.
     lines = [
         ("2023-04-05", "S1", "M,1", "1", "7"),
         ("2023-04-05", "S1", "M,1", "1", "7"),  # the same failed line twice counts twice
@@ -91,11 +93,13 @@ def test_repeats_nulls_and_unreadable_values(spark):
 
 
 def test_five_or_more_is_not_at_least_four(spark):
+    # Made-up failed readings of one vault day.
     lines = [("2023-04-01", f"S{i}", "M", "1", "9") for i in range(5)]
     assert failures.daily_vault_failures(prepare.clean_readings(landed(spark, lines))).count() == 0
 
 
 def test_zero_in_counts_keeps_healthy_groups(spark):
+    # Made-up readings of two vaults.
     lines = [("2023-04-01", "S1", "M", "0", "9"), ("2023-04-01", "S2", "M", "1", "10")]
     got = rows(failures.daily_vault_failures(prepare.clean_readings(landed(spark, lines)), counts=(0, 1)))
     assert got == [(D(2023, 4, 1), 10, 1), (D(2023, 4, 1), 9, 0)]
