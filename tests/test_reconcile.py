@@ -1,4 +1,7 @@
-"""Reconciliation finds real differences and ignores harmless ones."""
+"""Reconciliation finds real differences and ignores harmless ones.
+
+All saved documents built in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 
