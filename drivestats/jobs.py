@@ -267,35 +267,49 @@ def vault_rank_history(spark: SparkSession, tables: str) -> DataFrame:
 
 # Reconciliation --------------------------------------------------------------
 
-def _pair(spark: SparkSession, tables: str) -> tuple[int, int]:
+def _pair(spark: SparkSession, tables: str, left_run: int | None, right_run: int | None) -> tuple[int, int]:
+    """The runs to compare: the given ones, else :func:`reconcile.run_pair`'s default."""
+    if left_run is not None and right_run is not None:
+        return left_run, right_run
     pair = reconcile.run_pair(load_table(spark, tables, RUNS))
     if pair is None:
         raise ValueError("no dataset label has two runs to compare")
     return pair
 
 
-def reconcile_daily_failures(spark: SparkSession, tables: str) -> DataFrame:
+def reconcile_daily_failures(
+    spark: SparkSession, tables: str, left_run: int | None = None, right_run: int | None = None
+) -> DataFrame:
     """Saved daily results of two runs of one dataset, compared key by key."""
-    return reconcile.reconcile_daily_failures(_saved(spark, tables, SAVED_DAILY), *_pair(spark, tables))
+    pair = _pair(spark, tables, left_run, right_run)
+    return reconcile.reconcile_daily_failures(_saved(spark, tables, SAVED_DAILY), *pair)
 
 
-def reconcile_model_rankings(spark: SparkSession, tables: str) -> DataFrame:
+def reconcile_model_rankings(
+    spark: SparkSession, tables: str, left_run: int | None = None, right_run: int | None = None
+) -> DataFrame:
     """Saved model rankings of two runs of one dataset, compared."""
-    return reconcile.reconcile_model_rankings(_saved(spark, tables, SAVED_MODELS), *_pair(spark, tables))
+    pair = _pair(spark, tables, left_run, right_run)
+    return reconcile.reconcile_model_rankings(_saved(spark, tables, SAVED_MODELS), *pair)
 
 
-def reconcile_vault_rankings(spark: SparkSession, tables: str) -> DataFrame:
+def reconcile_vault_rankings(
+    spark: SparkSession, tables: str, left_run: int | None = None, right_run: int | None = None
+) -> DataFrame:
     """Saved vault rankings of two runs of one dataset, lists as sets."""
-    return reconcile.reconcile_vault_rankings(_saved(spark, tables, SAVED_VAULTS), *_pair(spark, tables))
+    pair = _pair(spark, tables, left_run, right_run)
+    return reconcile.reconcile_vault_rankings(_saved(spark, tables, SAVED_VAULTS), *pair)
 
 
-def reconcile_summary(spark: SparkSession, tables: str) -> DataFrame:
+def reconcile_summary(
+    spark: SparkSession, tables: str, left_run: int | None = None, right_run: int | None = None
+) -> DataFrame:
     """Counts and first mismatch of the comparison of two runs, per collection."""
     return reconcile.reconcile_summary(
         _saved(spark, tables, SAVED_DAILY),
         _saved(spark, tables, SAVED_MODELS),
         _saved(spark, tables, SAVED_VAULTS),
-        *_pair(spark, tables),
+        *_pair(spark, tables, left_run, right_run),
     )
 
 

@@ -138,3 +138,13 @@ def test_dedupe_keeps_smallest_doc_id(spark):
     report = {(r["collection"], r["run_id"]): (r["documents"], r["kept"], r["removed"])
               for r in saved.copies_removed(daily, "query_1").collect()}
     assert report == {("query_1", 1): (5, 4, 1), ("query_1", 2): (4, 4, 0)}
+
+
+def test_jobs_accept_chosen_runs(spark, tables):
+    from drivestats import jobs
+
+    runs = [r["run_id"] for r in load_table(spark, tables, RUNS).orderBy("run_id").limit(2).collect()]
+    got = jobs.reconcile_model_rankings(spark, tables, left_run=runs[0], right_run=runs[0])
+    assert {r["status"] for r in got.collect()} <= {"match", "changed"}
+    summary = jobs.reconcile_summary(spark, tables, left_run=runs[0], right_run=runs[1]).collect()
+    assert [r["collection"] for r in summary] == ["query_1", "query_2_1", "query_2_2"]
