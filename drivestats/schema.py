@@ -70,6 +70,19 @@ RESULT_SCHEMAS = {
     "query_2_2": VAULT_RANKING_SCHEMA,
 }
 
+# One row per past analysis run: what it read, how and where it wrote.
+RUNS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType(), True),
+        T.StructField("started_at", T.TimestampNTZType(), True),
+        T.StructField("dataset_label", T.StringType(), True),
+        T.StructField("input_file", T.StringType(), True),
+        T.StructField("api", T.StringType(), True),
+        T.StructField("sink", T.StringType(), True),
+        T.StructField("write_mode", T.StringType(), True),
+    ]
+)
+
 # Saved document collections of earlier runs, as read back from a document store.
 SAVED_DAILY_SCHEMA = T.StructType(
     [

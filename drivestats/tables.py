@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from drivestats.schema import (
     RAW_SCHEMA,
+    RUNS_SCHEMA,
     SAVED_DAILY_SCHEMA,
     SAVED_MODEL_SCHEMA,
     SAVED_VAULT_SCHEMA,
@@ -23,6 +24,7 @@ SAVED_VAULTS = "saved_vault_rankings"
 
 _SCHEMAS = {
     READINGS: RAW_SCHEMA,
+    RUNS: RUNS_SCHEMA,
     SAVED_DAILY: SAVED_DAILY_SCHEMA,
     SAVED_MODELS: SAVED_MODEL_SCHEMA,
     SAVED_VAULTS: SAVED_VAULT_SCHEMA,
