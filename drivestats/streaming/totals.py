@@ -28,8 +28,23 @@ from drivestats.operators.prepare import clean_readings
 from drivestats.streaming.source import landed_stream, run_until_caught_up
 
 
-def maintain(stream: DataFrame, keys: list[str], aggs: list[Column], out: str, checkpoint: str) -> None:
-    """Keep ``aggs`` by ``keys`` up to date in ``out`` until the stream has caught up."""
+DEFAULT_COMPACT_EVERY = 100
+
+
+def maintain(
+    stream: DataFrame,
+    keys: list[str],
+    aggs: list[Column],
+    out: str,
+    checkpoint: str,
+    compact_every: int | None = DEFAULT_COMPACT_EVERY,
+) -> None:
+    """Keep ``aggs`` by ``keys`` up to date in ``out`` until the stream has caught up.
+
+    Once ``compact_every`` batches have accumulated since the newest
+    snapshot, the current values are compacted (see :func:`compact`)
+    after the stream has stopped; ``None`` never compacts.
+    """
     root = out.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -37,6 +52,15 @@ def maintain(stream: DataFrame, keys: list[str], aggs: list[Column], out: str, c
 
     writer = stream.groupBy(*keys).agg(*aggs).writeStream.outputMode("update").foreachBatch(write_batch)
     run_until_caught_up(writer, checkpoint)
+    if compact_every is not None:
+        spark = stream.sparkSession
+        snapshot = _newest_snapshot(spark, out)
+        batches = spark.read.parquet(out).select("batch_id")
+        if snapshot is not None:
+            batches = batches.filter(F.col("batch_id") > snapshot[0])
+        if batches.distinct().count() >= compact_every:
+            names = [f.name for f in stream.groupBy(*keys).agg(*aggs).schema.fields]
+            compact(spark, out, keys, [n for n in names if n not in keys])
 
 
 def _snapshot_root(out: str) -> str:

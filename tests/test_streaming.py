@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from drivestats.operators import failures, prepare
 from drivestats.streaming import alerts, ingest, totals
 from tests.fixtures import landed
@@ -110,3 +112,18 @@ def test_streams_with_only_invalid_lines(spark, scratch):
     assert curated.count() == 0 and curated.columns == ingest.CURATED_COLUMNS
     fired = alerts.stream_failure_alerts(spark, landing, os.path.join(scratch, "a"), os.path.join(scratch, "ak"))
     assert fired.count() == 0
+
+
+def test_totals_compact_on_their_own(spark, scratch):
+    parts = [_land(spark, scratch, n, lines) for n, lines in (("f_a.csv", FILE_A), ("f_b.csv", FILE_B), ("f_c.csv", FILE_C))]
+    from drivestats.streaming.source import landed_stream
+
+    landing = os.path.join(scratch, "landing", "*")
+    out, ck = os.path.join(scratch, "m"), os.path.join(scratch, "mk")
+    rows = prepare.clean_readings(landed_stream(spark, landing))
+    totals.maintain(rows, ["model"], [F.sum("failure").alias("failures_count")], out, ck, compact_every=2)
+    assert os.path.isdir(out + "_snapshots")
+    everything = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    assert _rows(totals.latest(spark, out, ["model"], ["failures_count"])) == _rows(
+        failures.model_failure_totals(prepare.clean_readings(everything))
+    )
