@@ -358,8 +358,9 @@ def cross_check_paths(spark: SparkSession, tables: str) -> DataFrame:
 def compare_input_formats(spark: SparkSession, tables: str) -> DataFrame:
     """Ingest three formats, then compare each input's results with Parquet's."""
     raw = landed_readings(spark, tables)
-    paths = ingest.curated_paths(job_dir(spark, "ingest"))
-    ingest.ingest(spark, raw, paths["parquet"].rsplit("/", 1)[0])
+    root = job_dir(spark, "ingest")
+    ingest.ingest(spark, raw, root)
+    paths = ingest.curated_paths(root)
     inputs = {"csv": paths["csv"], "avro": paths["avro"], "parquet": paths["parquet"], "raw": prepare.clean_readings(raw)}
     return checks.compare_sources(spark, inputs)
 
