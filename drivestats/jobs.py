@@ -105,6 +105,11 @@ def failures_by_capacity(spark: SparkSession, tables: str) -> DataFrame:
     return fleet.failures_by_capacity(prepare.clean_readings(landed_readings(spark, tables), "capacity_bytes"))
 
 
+def drive_temperature_risk(spark: SparkSession, tables: str) -> DataFrame:
+    """Failed drive days per 1000 drive days by model and 5-degree temperature band."""
+    return fleet.drive_temperature_risk(prepare.clean_readings(landed_readings(spark, tables), "s194_temperature_c"))
+
+
 def daily_failures_by_model(spark: SparkSession, tables: str) -> DataFrame:
     """Failures and readings per day and model."""
     return fleet.daily_failures_by_model(_clean(spark, tables))

@@ -107,6 +107,31 @@ def failures_by_capacity(raw_valid: DataFrame) -> DataFrame:
     return _rates(with_cap, "capacity_bytes").select("capacity_bytes", "drive_days", "failures")
 
 
+def drive_temperature_risk(valid: DataFrame, band_width: int = 5) -> DataFrame:
+    """Failed drive days per 1000 drive days by model and temperature band.
+
+    ``valid`` is curated readings carrying the raw temperature text
+    (``s194_temperature_c``).  A drive day's temperature is its highest
+    reading that day, and its band starts at the multiple of
+    ``band_width`` below it; drive days without a readable temperature form
+    the NULL band.  The drive days are de-duplicated in one aggregate keyed
+    by drive, so a hot model spreads over tasks.
+    """
+    temp = strict_bigint("s194_temperature_c")
+    days = (
+        valid.filter(F.col("date").isNotNull() & F.col("serial_number").isNotNull())
+        .groupBy("model", "date", "serial_number")
+        .agg(F.max(temp).alias("temp"), F.max(F.when(_failed(), 1).otherwise(0)).alias("failed"))
+    )
+    band = (F.floor(F.col("temp") / band_width) * band_width).cast("bigint")
+    return (
+        days.withColumn("band_start_c", band)
+        .groupBy("model", "band_start_c")
+        .agg(F.count(F.lit(1)).alias("drive_days"), F.sum("failed").cast("bigint").alias("failures"))
+        .withColumn("failures_per_1000", F.col("failures") * 1000.0 / F.col("drive_days"))
+    )
+
+
 def daily_failures_by_model(readings: DataFrame) -> DataFrame:
     """Failures and readings per day and model: the series behind trend charts."""
     return readings.groupBy("date", "model").agg(
@@ -283,6 +308,15 @@ cap AS (SELECT * EXCLUDE (capacity_text),
 SELECT capacity_bytes, count(*) AS drive_days, CAST(sum(failed) AS BIGINT) AS failures
 FROM drive_days GROUP BY capacity_bytes"""
 
+DRIVE_TEMPERATURE_RISK_SQL = f"""WITH raw AS ({clean_with('s194_temperature_c AS temp_text')}),
+days AS (
+  SELECT model, date, serial_number, max({duck_int('temp_text', 'BIGINT')}) AS temp,
+         max(CASE WHEN failure = 1 THEN 1 ELSE 0 END) AS failed
+  FROM raw WHERE date IS NOT NULL AND serial_number IS NOT NULL GROUP BY model, date, serial_number)
+SELECT model, CAST(floor(temp / 5) * 5 AS BIGINT) AS band_start_c, count(*) AS drive_days,
+       CAST(sum(failed) AS BIGINT) AS failures, sum(failed) * 1000.0 / count(*) AS failures_per_1000
+FROM days GROUP BY model, CAST(floor(temp / 5) * 5 AS BIGINT)"""
+
 DAILY_FAILURES_BY_MODEL_SQL = f"""{_CLEAN}
 SELECT date, model, CAST(sum(failure) AS BIGINT) AS failures, count(*) AS readings
 FROM clean GROUP BY date, model"""
