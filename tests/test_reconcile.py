@@ -148,3 +148,25 @@ def test_jobs_accept_chosen_runs(spark, tables):
     assert {r["status"] for r in got.collect()} <= {"match", "changed"}
     summary = jobs.reconcile_summary(spark, tables, left_run=runs[0], right_run=runs[1]).collect()
     assert [r["collection"] for r in summary] == ["query_1", "query_2_1", "query_2_2"]
+
+
+def test_reference_run_and_default_pair_rule(spark):
+    from drivestats.schema import RUNS_SCHEMA
+
+    runs = spark.createDataFrame(
+        [
+            (5, T(2024, 1, 3), "b", "filtered.parquet", "dataframe", "files", "overwrite"),
+            (4, T(2024, 1, 1), "b", "filtered.csv", "rdd", "files", "overwrite"),
+            (3, T(2024, 1, 2), "b", "filtered.parquet", "dataframe", "files", "overwrite"),
+            (9, T(2024, 1, 1), "a", "filtered.avro", "rdd", "documents", "append"),
+            (8, T(2024, 1, 1), "a", "dataset.csv", "rdd", "documents", "append"),
+            (7, T(2024, 1, 5), "c", "filtered.parquet", "dataframe", "files", "overwrite"),
+        ],
+        RUNS_SCHEMA,
+    )
+    refs = {r["run_id"]: r["reference_run_id"] for r in reconcile.reference_runs(runs).collect()}
+    # Label b prefers its earliest Parquet/DataFrame run; label a has none and takes its earliest run,
+    # ties going to the smaller id.
+    assert refs == {5: 3, 4: 3, 3: 3, 9: 8, 8: 8, 7: 7}
+    assert reconcile.run_pair(runs) == (8, 9)
+    assert reconcile.run_pair(runs.filter("dataset_label = 'c'")) is None
