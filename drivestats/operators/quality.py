@@ -21,10 +21,11 @@ _VALUE_COLUMNS = tuple(c for c in RAW_TEXT_COLUMNS if c != "source_file")
 def repeated_readings(valid: DataFrame) -> DataFrame:
     """Drive days reported more than once.
 
-    One aggregate by ``(date, serial_number)``: the row count, the sets of
-    distinct lines and files (``collect_set`` dedupes map-side, so copies
-    of one line never pile up), and the smallest and largest raw value
-    tuple, which differ exactly when two rows differ in some field.
+    One aggregate by ``(date, serial_number)``: the row count, the set of
+    distinct lines (``collect_set`` dedupes map-side, so copies of one line
+    never pile up; the files are read from it), and the smallest and
+    largest raw value tuple, which differ exactly when two rows differ in
+    some field.
     """
     values = F.struct(*[F.col(c) for c in _VALUE_COLUMNS])
     rows = valid.select(
@@ -37,18 +38,18 @@ def repeated_readings(valid: DataFrame) -> DataFrame:
     ).filter(F.col("day").isNotNull() & F.col("serial_number").isNotNull())
     per_day = rows.groupBy("day", "serial_number").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.size(F.collect_set(F.struct("source_file", "line_no"))).cast("bigint").alias("distinct_lines"),
-        F.size(F.collect_set("source_file")).cast("bigint").alias("files"),
+        F.collect_set(F.struct("source_file", "line_no")).alias("lines"),
         F.min("values").alias("lo"),
         F.max("values").alias("hi"),
         F.max("failure_value").alias("failure_max"),
     )
+    files = F.array_distinct(F.transform("lines", lambda line: line["source_file"]))
     return per_day.filter(F.col("rows") > 1).select(
         F.col("day").alias("date"),
         "serial_number",
         "rows",
-        "distinct_lines",
-        "files",
+        F.size("lines").cast("bigint").alias("distinct_lines"),
+        F.size(files).cast("bigint").alias("files"),
         (~F.col("lo").eqNullSafe(F.col("hi"))).alias("differing"),
         "failure_max",
     )
