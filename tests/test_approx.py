@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from drivestats.operators import approx, prepare
 from drivestats.tables import landed_readings
 
 
-def test_distinct_drives_within_bounds(spark, tables):
-    clean = prepare.clean_readings(landed_readings(spark, tables))
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_distinct_drives_within_bounds(spark, data_root, folder):
+    clean = prepare.clean_readings(landed_readings(spark, f"{data_root}/{folder}"))
     est = approx.approx_drives_per_vault_day(clean)
     exact = (
         clean.filter(F.col("date").isNotNull() & F.col("serial_number").isNotNull())
@@ -21,10 +23,14 @@ def test_distinct_drives_within_bounds(spark, tables):
     assert all(r["approx_drives"] == r["n"] for r in rows if r["n"] < 100)
     close = sum(1 for r in rows if abs(r["approx_drives"] - r["n"]) <= 0.05 * r["n"])
     assert close >= 0.95 * len(rows)
+    assert all(r["approx_drives"] >= 1 for r in rows)
+    if folder == "sf0.1":
+        assert any(r["n"] >= 1000 for r in rows)
 
 
-def test_temperature_quantiles_rank_error(spark, tables):
-    valid = prepare.valid_lines(landed_readings(spark, tables))
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_temperature_quantiles_rank_error(spark, data_root, folder):
+    valid = prepare.valid_lines(landed_readings(spark, f"{data_root}/{folder}"))
     got = {r["model"]: r for r in approx.approx_temperature_quantiles(valid).collect()}
     temps = (
         prepare.with_counters(valid, ("s194_temperature_c",))
@@ -46,8 +52,9 @@ def test_temperature_quantiles_rank_error(spark, tables):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (model, col)
 
 
-def test_heavy_hitters_guarantees(spark, tables):
-    clean = prepare.clean_readings(landed_readings(spark, tables))
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_heavy_hitters_guarantees(spark, data_root, folder):
+    clean = prepare.clean_readings(landed_readings(spark, f"{data_root}/{folder}"))
     failed = clean.filter(F.col("failure") > 0)
     exact = {r["model"]: r["n"] for r in failed.groupBy("model").agg(F.sum("failure").alias("n")).collect()}
     total = sum(exact.values())
