@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivestats.llm import archives, bpe, mixing, near_duplicates, neighbours, quality, secrets, toxicity
+from drivestats.llm import (
+    archives,
+    bpe,
+    main_text,
+    mixing,
+    near_duplicates,
+    neighbours,
+    quality,
+    repeats,
+    secrets,
+    toxicity,
+)
 from drivestats.tables import load_table
 
 #: Vocabulary file in the folder that TOKENIZER_DIR names.
@@ -65,3 +76,16 @@ def nearest_neighbours(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates_by_word_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_duplicates.near_duplicates(_documents(spark, tables), width=2)
+
+
+def remove_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without passages that stand in earlier text."""
+    return repeats.remove_repeats(_documents(spark, tables)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def extract_main_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    pages = load_table(spark, tables, "pages")
+    texts = main_text.extract_main_text(pages, main_text.labeller_for(pages))
+    return texts.select("*", F.length("text").cast("long").alias("n_chars"))
