@@ -30,11 +30,13 @@ SAMPLE_ROWS = 2_000
 FEATURES = 1_000
 #: A feature needs so many texts of the sample.
 LEAST_TEXTS = 5
+#: Evidence, as half the likelihood ratio statistic, that a feature is not there by chance.
+LEAST_GAIN = 5.0
 PREFIXES = range(4, 8)
 EDGE = ".,;:!?\"'()[]*#$%&|<>-"
 #: Expected severity from which a text is rejected.
 REJECT_FROM = 0.3
-STEPS = 250
+STEPS = 400
 RIDGE = 1e-4
 
 
@@ -88,7 +90,7 @@ def _telling(rows: list[Counter[str]], toxic: np.ndarray) -> list[str]:
     expected = seen.sum(1, keepdims=True) * total / total.sum()
     gain = (seen * np.log(np.maximum(seen, 0.5) / expected)).sum(1)
     gain[seen[:, 1] <= expected[:, 1]] = 0
-    return [names[i] for i in np.lexsort((names, -gain))[:FEATURES] if gain[i] > 0]
+    return [names[i] for i in np.lexsort((names, -gain))[:FEATURES] if gain[i] > LEAST_GAIN]
 
 
 def severity_grades(rows: list[Counter[str]], toxic: np.ndarray) -> np.ndarray:
@@ -126,7 +128,7 @@ def fit_ordinal(rows: list[Counter[str]], grades: np.ndarray, features: list[str
         ):
             speed += 0.1 * (grad - speed)
             seen += 0.01 * (grad**2 - seen)
-            at += 0.05 * speed / (1 - 0.9**step) / (np.sqrt(seen / (1 - 0.99**step)) + 1e-8)
+            at += 0.1 * speed / (1 - 0.9**step) / (np.sqrt(seen / (1 - 0.99**step)) + 1e-8)
         cuts.sort()
     return OrdinalModel(dict(zip(features, weights.tolist(), strict=True)), tuple(cuts.tolist()))
 
