@@ -67,7 +67,9 @@ def main(argv: list[str] | None = None) -> int:
             publish.publish_documents(readings, args.out, mode=args.mode)
     elif args.command == "check":
         result = checks.cross_check(read_landed(spark, args.landed))
-        result.filter("status != 'match'").orderBy("result", "key_text").show(1000, truncate=False)
+        print(*result.columns, sep="\t")
+        for row in result.filter("status != 'match'").orderBy("result", "key_text").toLocalIterator():
+            print(*row, sep="\t")
     elif args.command == "compare":
         raw = read_landed(spark, args.landed)
         paths = ingest.curated_paths(args.curated_root)

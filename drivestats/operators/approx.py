@@ -26,10 +26,11 @@ def approx_drives_per_vault_day(readings: DataFrame, lg_config_k: int = 12) -> D
     """Estimated distinct drives per ``(date, vault_id)``.
 
     ``lg_config_k`` 12 gives a relative standard error near 1.6%; the
-    estimate is never below 1 for a group that has rows.
+    estimate is never below 1 for a group that has rows.  Serial numbers
+    get a prefix, as the sketch would leave out an empty one.
     """
     rows = readings.filter(F.col("date").isNotNull() & F.col("serial_number").isNotNull())
-    est = F.hll_sketch_estimate(F.hll_sketch_agg("serial_number", lg_config_k))
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), "serial_number"), lg_config_k))
     return rows.groupBy("date", "vault_id").agg(F.greatest(est, F.lit(1)).cast("bigint").alias("approx_drives"))
 
 

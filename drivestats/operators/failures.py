@@ -75,13 +75,14 @@ def top_failed_models(readings: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _vault_aggregate(readings: DataFrame) -> DataFrame:
-    failed = F.col("failure") > 0
-    return readings.groupBy("vault_id").agg(
-        F.sum("failure").alias("failures_count"),
-        F.array_sort(
-            F.collect_set(F.when(failed & F.col("vault_id").isNotNull(), F.col("model")))
-        ).alias("failed_models"),
-        F.max(F.when(failed, F.lit(1)).otherwise(F.lit(0))).alias("has_failure"),
+    failed = F.when(F.col("failure") > 0, 1).otherwise(0)
+    models = readings.groupBy("vault_id", "model").agg(
+        F.sum("failure").alias("failures"), F.max(failed).alias("failed")
+    )
+    return models.groupBy("vault_id").agg(
+        F.sum("failures").alias("failures_count"),
+        F.array_sort(F.collect_set(F.when(F.col("failed") > 0, F.col("model")))).alias("failed_models"),
+        F.max("failed").alias("has_failure"),
     )
 
 

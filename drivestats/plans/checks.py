@@ -120,7 +120,7 @@ def _sides_sql() -> tuple[str, str]:
     (SELECT model, sum(failure) AS f FROM {src} GROUP BY model ORDER BY f DESC NULLS LAST, model NULLS FIRST LIMIT 10)
   UNION ALL
   SELECT 'query_2_2', coalesce(CAST(vault_id AS VARCHAR), 'NULL'), coalesce(CAST(CAST(f AS BIGINT) AS VARCHAR), 'NULL') || '|' || m FROM
-    (SELECT vault_id, sum(failure) AS f, {_VAULT_LIST.replace("WHERE failure > 0", "WHERE failure > 0 AND vault_id IS NOT NULL")} AS m
+    (SELECT vault_id, sum(failure) AS f, {_VAULT_LIST} AS m
      FROM {src} GROUP BY vault_id {having} ORDER BY f DESC NULLS LAST, vault_id NULLS FIRST LIMIT 10)"""
 
     cross = f"""WITH lenient AS ({PROJECT_READINGS_SQL}), strict AS ({CLEAN_READINGS_SQL}),

@@ -67,12 +67,16 @@ def _committed(spark: SparkSession, root: str) -> list[dict]:
 
 
 def _commit(spark: SparkSession, root: str, record: dict) -> None:
+    """Write the record under another name and move it into place, so that it is there as a whole or not at all."""
     fs, path = _hadoop_fs(spark, f"{root}/log/{record['batch']}.json")
-    stream = fs.create(path, False)
+    _, draft = _hadoop_fs(spark, f"{root}/log/{record['batch']}-{uuid.uuid4().hex[:12]}.draft")
+    stream = fs.create(draft, False)
     try:
         stream.write(bytearray(json.dumps(record), "utf-8"))
     finally:
         stream.close()
+    if fs.exists(path) or not fs.rename(draft, path):
+        raise RuntimeError(f"batch {record['batch']} was committed by another run")
 
 
 def batch_winners(rows: DataFrame) -> DataFrame:
@@ -86,12 +90,8 @@ def batch_winners(rows: DataFrame) -> DataFrame:
 
 
 def upsert(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """``current`` with every key of ``batch`` replaced by the batch's winner."""
-    winners = batch_winners(batch)
-    if current is None:
-        return winners
-    kept = current.join(winners.select(*KEY), KEY, "left_anti")
-    return kept.unionByName(winners)
+    """The winner of each key over ``current`` and ``batch``, whichever file arrived first."""
+    return batch_winners(batch if current is None else current.unionByName(batch.select(*COLUMNS)))
 
 
 def _read_days(spark: SparkSession, folders: list[str]) -> DataFrame | None:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drivestats.plans.results import materialized_aggregate, three_results
 from drivestats.schema import RESULT_NAMES
+from drivestats.operators.numbering import numbered
 from drivestats.sources.documents import save_documents
 from drivestats.sources.files import save_csv
 
@@ -15,18 +16,14 @@ def published_rows(q1: DataFrame, q21: DataFrame, q22: DataFrame) -> DataFrame:
     """The rows of the three results in one table, with each row's 1-based
     place in its result's order.
 
-    Numbering needs a global order, so each result is numbered in one
-    task; results are bounded by their groups (top-k rows, or days × vaults
-    with 2 to 4 failures), never by the readings.
+    Each result is sorted by range and numbered partition by partition.
     """
-    def numbered(df, name, order):
-        return df.withColumn("position", F.row_number().over(Window.orderBy(*order))).withColumn(
-            "result", F.lit(name)
-        )
-
-    a = numbered(q1, "query_1", [F.desc("count"), F.asc_nulls_first("date"), F.asc_nulls_first("vault_id")])
-    b = numbered(q21, "query_2_1", [F.desc_nulls_last("failures_count"), F.asc_nulls_first("model")])
-    c = numbered(q22, "query_2_2", [F.desc_nulls_last("failures_count"), F.asc_nulls_first("vault_id")])
+    def placed(df, name, order):
+        return numbered(df, order, "position").withColumn("result", F.lit(name))
+
+    a = placed(q1, "query_1", [F.desc("count"), F.asc_nulls_first("date"), F.asc_nulls_first("vault_id")])
+    b = placed(q21, "query_2_1", [F.desc_nulls_last("failures_count"), F.asc_nulls_first("model")])
+    c = placed(q22, "query_2_2", [F.desc_nulls_last("failures_count"), F.asc_nulls_first("vault_id")])
     cols = ["result", "position", "date", "vault_id", "model", "failures", "list_of_models"]
     return (
         a.select("result", "position", "date", "vault_id", F.lit(None).cast("string").alias("model"),

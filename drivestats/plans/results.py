@@ -31,15 +31,21 @@ def result_aggregate(readings: DataFrame, sides: Mapping[str, Column] | None = N
     """Per grouping set and side: failures, rows, failed models and a failure flag."""
     sides = dict(sides or {"all": F.lit(True)})
     failed = F.col("failure") > 0
-    aggs = []
+    base, aggs = [], []
     for name, cond in sides.items():
-        aggs += [
+        base += [
             F.sum(F.when(cond, F.col("failure"))).alias(f"{name}_failures"),
             F.sum(F.when(cond, 1).otherwise(0)).alias(f"{name}_rows"),
-            F.collect_set(F.when(cond & failed & F.col("vault_id").isNotNull(), F.col("model"))).alias(f"{name}_models"),
             F.max(F.when(cond & failed, 1).otherwise(0)).alias(f"{name}_failed"),
         ]
-    return readings.groupingSets(
+        aggs += [
+            F.sum(f"{name}_failures").alias(f"{name}_failures"),
+            F.sum(f"{name}_rows").alias(f"{name}_rows"),
+            F.collect_set(F.when(F.col(f"{name}_failed") > 0, F.col("model"))).alias(f"{name}_models"),
+            F.max(f"{name}_failed").alias(f"{name}_failed"),
+        ]
+    # The readings are summed once; only the small table of sums is grouped three ways.
+    return readings.groupBy("date", "vault_id", "model").agg(*base).groupingSets(
         [["date", "vault_id"], ["model"], ["vault_id"]], "date", "vault_id", "model"
     ).agg(*aggs, F.grouping_id().alias("gid"))
 

@@ -52,7 +52,7 @@ def test_lenient_preparation_keeps_false_header_model(spark):
     assert ("ALPHA", 5) in models
     assert models[-1] == ("model", None)
     vaults = dict((v, (c, m)) for v, c, m in rows(failures.top_failed_vaults(lenient)))
-    assert vaults[None] == (1, "")
+    assert vaults[None] == (1, "ALPHA")
     assert vaults[-5] == (1, "ALPHA")
 
 

@@ -45,12 +45,13 @@ def test_daily_failures_reads_three_columns(spark, tables):
     assert nodes(text, "Exchange") == 2
 
 
-def test_vault_ranking_is_one_scan_one_shuffle_top_k(spark, tables):
+def test_vault_ranking_is_one_scan_and_sums_by_model_first(spark, tables):
     text = formatted(jobs.top_failed_vaults(spark, tables))
     assert nodes(text, "Scan parquet") == 1
     assert "Join" not in text
     assert "TakeOrderedAndProject" in text
-    assert nodes(text, "Exchange") == 1
+    # The second exchange moves one row per vault and model.
+    assert nodes(text, "Exchange") == 2
 
 
 def test_model_ranking_uses_top_k(spark, tables):
