@@ -8,8 +8,10 @@ estimates the similarity, and the full sets decide.
 
 A short list compares all its members.  A longer one joins them to one
 pivot at a time: copies of one text end up in one component without
-forming all their pairs.  Only members that are still apart after
-``PIVOTS`` rounds are compared with each other.
+forming all their pairs.  The first pivot is the member with the fewest
+values of its own, usually the original.  Members that are still apart
+after ``PIVOTS`` rounds are compared with each other, unless the order of
+their full sets rules a link out.
 
 Documents without words have an empty set and stay alone.  Repeated rows
 belong to the same class.  An empty table gives an empty result.
@@ -77,11 +79,11 @@ def _shared_at_least(n: Column, similarity: float) -> Column:
 
 
 def inverted_lists(classes: DataFrame, similarity: float) -> DataFrame:
-    """``value``, its number of ``classes``, ``class`` and ``n``, for the values that index a class.
+    """``value``, its number of ``classes``, ``class``, ``n`` and ``own``, for the values that index a class.
 
     These are the rarest listed values that two similar classes can't both miss.
     Values of one class only lead nowhere, and a class with too many of
-    them has no partner at all.
+    them has no partner at all.  ``own`` counts them.
     """
     listed = classes.select("class", "n", F.explode("sketch").alias("value"))
     shared = listed.groupBy("value").agg(F.count("*").alias("classes")).where("classes > 1")
@@ -89,8 +91,30 @@ def inverted_lists(classes: DataFrame, similarity: float) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("classes", "value"))).alias("held"))
     need = _shared_at_least(F.col("n"), similarity)
     return held.where(F.size("held") >= need).select(
-        "class", "n", F.explode(F.slice("held", F.lit(1), (F.size("held") - need + 1).cast("int"))).alias("key")).select(
-        "key.*", "class", "n")
+        "class", "n", (F.least("n", F.lit(SKETCH)) - F.size("held")).alias("own"),
+        F.explode(F.slice("held", F.lit(1), (F.size("held") - need + 1).cast("int"))).alias("key")).select(
+        "key.*", "class", "n", "own", F.col("n").alias("rest"))
+
+
+def full_lists(lists: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """An exact index of the classes in long lists, from their full sets.
+
+    The values of a set are put in order, those with the fewest holders
+    first.  Two similar classes meet in the first values of both, at their
+    first common one, and ``rest`` says how many values are left from
+    there on: no link can share more.
+    """
+    crowded = sets.join(lists.where(F.col("classes") > SHORT_LIST).select("class").distinct(), "class")
+    values = crowded.select("class", F.explode("shingles").alias("value"))
+    holders = values.groupBy("value").agg(F.count("*").alias("classes")).where("classes > 1")
+    held = values.join(holders, "value").groupBy("class").agg(
+        F.sort_array(F.collect_list(F.struct("classes", "value"))).alias("held"))
+    need = F.ceil(similarity * F.col("n") - 1e-6)
+    placed = held.join(crowded.select("class", F.size("shingles").cast("long").alias("n")), "class").where(
+        F.size("held") >= need).select(
+        "class", "n", F.size("held").alias("size"),
+        F.posexplode(F.slice("held", F.lit(1), (F.size("held") - need + 1).cast("int"))).alias("at", "key"))
+    return placed.select("key.*", "class", "n", F.lit(0).alias("own"), (F.col("size") - F.col("at")).cast("long").alias("rest"))
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -125,21 +149,22 @@ def similar_classes(docs: DataFrame, sketched: DataFrame, width: int, similarity
     links = classes.select(F.col("class").alias("a"), F.col("class").alias("b")).limit(0)
     labels = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     for turn in range(PIVOTS + 1):
+        if turn == 1:
+            lists = stored(full_lists(lists, sets, similarity), "full-lists")
         members = lists.join(labels, F.col("class") == F.col("node"), "left").select(
             *lists.columns, F.coalesce("component", "class").alias("component"))
-        if turn:
-            members = members.where(F.col("classes") > SHORT_LIST)
         mixed = members.groupBy("value").agg(
             F.min("component").alias("least"), F.max("component").alias("most"),
-            F.min(F.struct(F.xxhash64("class", F.lit(turn)).alias("order"), "class")).alias("pivot"),
+            F.min(F.struct("own", F.xxhash64("class", F.lit(turn)).alias("order"), "class")).alias("pivot"),
         ).where("least != most").select("value", F.col("pivot.class").alias("pivot"))
         every = (F.col("classes") <= SHORT_LIST) | F.lit(turn == PIVOTS)
         members = members.join(mixed, "value")
         partners = members.where(every | (F.col("class") == F.col("pivot"))).select(
-            "value", *[F.col(c).alias(f"other_{c}") for c in ("class", "n", "component")])
+            "value", *[F.col(c).alias(f"other_{c}") for c in ("class", "n", "rest", "component")])
         apart = members.join(partners, "value").where(
             (F.col("component") != F.col("other_component"))
-            & (F.least("n", "other_n") >= similarity * F.greatest("n", "other_n")))
+            & (F.least("n", "other_n") >= similarity * F.greatest("n", "other_n"))
+            & ((1 + similarity) * F.least("rest", "other_rest") >= similarity * (F.col("n") + F.col("other_n")) - 1e-6))
         pairs = stored(apart.select(
             F.least("class", "other_class").alias("a"), F.greatest("class", "other_class").alias("b"),
             F.least("n", "other_n").alias("n")).distinct(), "pairs")
