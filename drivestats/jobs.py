@@ -15,7 +15,7 @@ from drivestats.operators import approx, drives, failures, fleet, prepare, quali
 from drivestats.plans import checks, export, health_models, incremental, ingest, maintenance, publish
 from drivestats.schema import SMART_COUNTERS
 from drivestats.session import job_dir
-from drivestats.tables import RUNS, SAVED_DAILY, SAVED_MODELS, SAVED_VAULTS, landed_readings, load_table
+from drivestats.tables import LANDED_FILES, RUNS, SAVED_DAILY, SAVED_MODELS, SAVED_VAULTS, landed_readings, load_table
 
 
 def _clean(spark: SparkSession, tables: str) -> DataFrame:
@@ -387,7 +387,9 @@ def export_ranking_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def incremental_ingest_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Landed files applied one at a time to the curated table keyed by day and drive."""
-    return incremental.incremental_ingest(spark, landed_readings(spark, tables), job_dir(spark, "upsert"))
+    arrivals = load_table(spark, tables, LANDED_FILES)
+    return incremental.incremental_ingest(
+        spark, landed_readings(spark, tables), job_dir(spark, "upsert"), arrivals=arrivals)
 
 
 # Approximate and learned -----------------------------------------------------

@@ -81,7 +81,7 @@ def _vault_aggregate(readings: DataFrame) -> DataFrame:
     )
     return models.groupBy("vault_id").agg(
         F.sum("failures").alias("failures_count"),
-        F.array_sort(F.collect_set(F.when(F.col("failed") > 0, F.col("model")))).alias("failed_models"),
+        F.array_sort(F.collect_set(F.when((F.col("failed") > 0) & F.col("vault_id").isNotNull(), F.col("model")))).alias("failed_models"),
         F.max("failed").alias("has_failure"),
     )
 
@@ -100,7 +100,7 @@ def top_failed_vaults(readings: DataFrame, k: int = 10, include_healthy: bool =
     """The ``k`` vaults with most failures and the models that failed there.
 
     ``list_of_models`` is the sorted, comma-joined set of distinct models
-    with a failure in the vault (``""`` when none).  With
+    with a failure in the vault (``""`` when none, and for the NULL vault).  With
     ``include_healthy`` (the default) vaults without failures are
     eligible, as a left join of totals to model sets would give; without
     it only vaults with at least one failed reading rank, as an inner
@@ -147,7 +147,7 @@ FROM clean GROUP BY model
 ORDER BY 2 DESC NULLS LAST, model NULLS FIRST LIMIT 10"""
 
 _VAULT_LIST = (
-    "coalesce(string_agg(DISTINCT model, ',' ORDER BY model) FILTER (WHERE failure > 0), '')"
+    "coalesce(string_agg(DISTINCT model, ',' ORDER BY model) FILTER (WHERE failure > 0 AND vault_id IS NOT NULL), '')"
 )
 
 TOP_FAILED_VAULTS_SQL = f"""{_CLEAN}

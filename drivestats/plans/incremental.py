@@ -1,7 +1,7 @@
 """Incremental ingest: landed files applied one batch at a time to a
 curated table keyed by ``(date, serial_number)``.
 
-Files are applied in ascending name order.  A reading in a later file
+Files are applied in the order they arrived.  A reading in a later file
 replaces an earlier reading of the same drive day (corrections re-send
 readings with changed values); within a file the larger line number
 wins, and identical repeated lines count once.
@@ -37,9 +37,11 @@ from pyspark.sql import functions as F
 
 from drivestats.operators.prepare import clean_readings
 from drivestats.session import persisted
+from drivestats.tables import files_by_arrival, with_arrival
 
 KEY = ["date", "serial_number"]
 COLUMNS = ["date", "serial_number", "model", "failure", "vault_id", "source_file", "line_no"]
+STORED = [*COLUMNS, "arrived_at"]
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -80,22 +82,22 @@ def _commit(spark: SparkSession, root: str, record: dict) -> None:
 
 
 def batch_winners(rows: DataFrame) -> DataFrame:
-    """The winning reading of each key: latest file by name, then largest line."""
+    """The winning reading of each key: from the file that arrived last, then the largest line."""
     ranked = rows.groupBy(*KEY).agg(
-        F.max(F.struct("source_file", "line_no", "model", "failure", "vault_id")).alias("w")
+        F.max(F.struct("arrived_at", "source_file", "line_no", "model", "failure", "vault_id")).alias("w")
     )
     return ranked.select(
-        *KEY, "w.model", "w.failure", "w.vault_id", "w.source_file", "w.line_no"
-    ).select(*COLUMNS)
+        *KEY, "w.model", "w.failure", "w.vault_id", "w.source_file", "w.line_no", "w.arrived_at"
+    ).select(*STORED)
 
 
 def upsert(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The winner of each key over ``current`` and ``batch``, whichever file arrived first."""
-    return batch_winners(batch if current is None else current.unionByName(batch.select(*COLUMNS)))
+    return batch_winners(batch if current is None else current.unionByName(batch.select(*STORED)))
 
 
 def _read_days(spark: SparkSession, folders: list[str]) -> DataFrame | None:
-    return spark.read.parquet(*folders).select(*COLUMNS) if folders else None
+    return spark.read.parquet(*folders).select(*STORED) if folders else None
 
 
 def incremental_ingest(
@@ -104,18 +106,22 @@ def incremental_ingest(
     state_root: str,
     files_per_batch: int = 1,
     max_batches: int | None = None,
+    arrivals: DataFrame | None = None,
 ) -> DataFrame:
-    """Apply the landed files not yet committed, in name order, and return
+    """Apply the landed files not yet committed, in arrival order, and return
     the curated table of the last committed batch.
 
+    ``arrivals`` has ``source_file`` and ``arrived_at``; files without a
+    time come first, by name.
+
     ``max_batches`` stops after that many batches in this run, leaving the
     rest for a later run.
     """
     root = state_root.rstrip("/")
     done = _committed(spark, root)
     applied = {f for r in done for f in r["files"]}
-    files = [r["source_file"] for r in raw.select("source_file").distinct().orderBy("source_file").collect()]
-    pending = [f for f in files if f not in applied]
+    raw = with_arrival(raw, arrivals)
+    pending = [f for f in files_by_arrival(raw) if f not in applied]
     batch_no = done[-1]["batch"] if done else 0
     days: dict[str, str] = dict(done[-1]["days"]) if done else {}
     runs = 0
@@ -123,7 +129,7 @@ def incremental_ingest(
         chosen, pending = pending[:files_per_batch], pending[files_per_batch:]
         batch_no += 1
         attempt = f"v={batch_no}-{uuid.uuid4().hex[:12]}"
-        batch = clean_readings(raw.filter(F.col("source_file").isin(chosen)), "source_file", "line_no")
+        batch = clean_readings(raw.filter(F.col("source_file").isin(chosen)), "source_file", "line_no", "arrived_at")
         with persisted(batch) as rows:
             keyed = rows.filter(F.col("date").isNotNull() & F.col("serial_number").isNotNull())
             rejected = rows.filter(F.col("date").isNull() | F.col("serial_number").isNull())
@@ -139,7 +145,7 @@ def incremental_ingest(
     table = _read_days(spark, sorted(days.values()))
     if table is None:
         return spark.createDataFrame([], clean_readings(raw, "source_file", "line_no").schema)
-    return table
+    return table.select(*COLUMNS)
 
 
 # Expected-result SQL (DuckDB): the final curated table over a view ``drive_readings``.
@@ -147,10 +153,11 @@ def _final_table_sql() -> str:
     from drivestats.operators.prepare import clean_with
 
     return f"""WITH c AS ({clean_with('source_file', 'line_no')})
-SELECT date, serial_number, w.model AS model, w.failure AS failure, w.vault_id AS vault_id,
-       w.source_file AS source_file, w.line_no AS line_no
-FROM (SELECT date, serial_number, max(struct_pack(source_file := source_file, line_no := line_no, model := model, failure := failure, vault_id := vault_id)) AS w
-      FROM c WHERE date IS NOT NULL AND serial_number IS NOT NULL GROUP BY date, serial_number)"""
+SELECT date, serial_number, model, failure, vault_id, source_file, line_no
+FROM c LEFT JOIN landed_files USING (source_file)
+WHERE date IS NOT NULL AND serial_number IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY date, serial_number
+                           ORDER BY arrived_at DESC NULLS LAST, source_file DESC, line_no DESC) = 1"""
 
 
 FINAL_TABLE_SQL = _final_table_sql()

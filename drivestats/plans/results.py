@@ -41,7 +41,7 @@ def result_aggregate(readings: DataFrame, sides: Mapping[str, Column] | None = N
         aggs += [
             F.sum(f"{name}_failures").alias(f"{name}_failures"),
             F.sum(f"{name}_rows").alias(f"{name}_rows"),
-            F.collect_set(F.when(F.col(f"{name}_failed") > 0, F.col("model"))).alias(f"{name}_models"),
+            F.collect_set(F.when((F.col(f"{name}_failed") > 0) & F.col("vault_id").isNotNull(), F.col("model"))).alias(f"{name}_models"),
             F.max(f"{name}_failed").alias(f"{name}_failed"),
         ]
     # The readings are summed once; only the small table of sums is grouped three ways.

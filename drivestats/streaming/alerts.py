@@ -1,6 +1,6 @@
 """One alert per day and vault when its failures first reach a threshold.
 
-Arrival order is landed-file name, then line number.  State per
+Files are taken in the order they arrived, lines by number.  State per
 ``(date, vault_id)`` is the running failure sum and whether the alert has
 fired; a group's rows in each micro-batch are put in arrival order and
 the first row whose running sum reaches the threshold raises the alert.
@@ -79,13 +79,13 @@ def _alerts_sql() -> str:
 
     clean = CLEAN_READINGS_SQL.replace("FROM drive_readings", ", source_file, line_no FROM drive_readings")
     return f"""WITH c AS ({clean}),
-r AS (SELECT date, vault_id, source_file, line_no,
-             sum(coalesce(failure, 0)) OVER (PARTITION BY date, vault_id ORDER BY source_file, line_no
+r AS (SELECT date, vault_id, source_file, line_no, coalesce(arrived_at, TIMESTAMP '1000-01-01') AS arrived,
+             sum(coalesce(failure, 0)) OVER (PARTITION BY date, vault_id ORDER BY arrived_at NULLS FIRST, source_file, line_no
                                              ROWS UNBOUNDED PRECEDING) AS running
-      FROM c WHERE date IS NOT NULL)
+      FROM c LEFT JOIN landed_files USING (source_file) WHERE date IS NOT NULL)
 SELECT date, vault_id, a.source_file AS source_file, a.line_no AS line_no, CAST(a.running AS BIGINT) AS failures_at_alert
 FROM (SELECT date, vault_id, arg_min(struct_pack(source_file := source_file, line_no := line_no, running := running),
-                                     (source_file, line_no, running)) AS a
+                                     (arrived, source_file, line_no, running)) AS a
       FROM r WHERE running >= 2 GROUP BY date, vault_id)"""
 
 

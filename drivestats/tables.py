@@ -7,6 +7,7 @@ saved collections with their document schemas.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from drivestats.schema import (
     RAW_SCHEMA,
@@ -17,6 +18,7 @@ from drivestats.schema import (
 )
 
 READINGS = "drive_readings"
+LANDED_FILES = "landed_files"
 RUNS = "result_runs"
 SAVED_DAILY = "saved_daily_failures"
 SAVED_MODELS = "saved_model_rankings"
@@ -44,5 +46,18 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def with_arrival(raw: DataFrame, arrivals: DataFrame | None) -> DataFrame:
+    """``raw`` with ``arrived_at`` of its file, NULL where ``arrivals`` has no time for it."""
+    if arrivals is None:
+        return raw.withColumn("arrived_at", F.lit(None).cast("timestamp"))
+    return raw.join(arrivals.select("source_file", "arrived_at"), "source_file", "left")
+
+
+def files_by_arrival(raw: DataFrame) -> list[str]:
+    """Names of the landed files of :func:`with_arrival`, in the order they came; files without a time first."""
+    files = raw.select("source_file", "arrived_at").distinct().orderBy(F.asc_nulls_first("arrived_at"), "source_file")
+    return [r["source_file"] for r in files.collect()]
+
+
 def landed_readings(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, READINGS)

@@ -11,6 +11,7 @@ import duckdb
 
 TABLE_NAMES = (
     "drive_readings",
+    "landed_files",
     "result_runs",
     "saved_daily_failures",
     "saved_model_rankings",
