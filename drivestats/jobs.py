@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drivestats.operators import approx, drives, failures, fleet, prepare, quality, reconcile, saved
+from drivestats.operators import approx, drives, failures, fleet, history, prepare, quality, reconcile, saved
 from drivestats.plans import checks, export, health_models, incremental, ingest, maintenance, publish
 from drivestats.schema import SMART_COUNTERS
 from drivestats.session import job_dir
-from drivestats.tables import LANDED_FILES, RUNS, SAVED_DAILY, SAVED_MODELS, SAVED_VAULTS, landed_readings, load_table
+from drivestats.tables import LANDED_FILES, RUNS, SAVED_DAILY, SAVED_MODELS, SAVED_VAULTS, landed_readings, load_table, with_arrival
 
 
 def _clean(spark: SparkSession, tables: str) -> DataFrame:
@@ -392,6 +392,32 @@ def incremental_ingest_upsert(spark: SparkSession, tables: str) -> DataFrame:
         spark, landed_readings(spark, tables), job_dir(spark, "upsert"), arrivals=arrivals)
 
 
+# Drive days over time ---------------------------------------------------------
+
+def drive_day_table(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per day, drive, model and vault, written as a table partitioned by day."""
+    path = f"{job_dir(spark, 'drive-days')}/drive_days.parquet"
+    days = history.drive_day_table(_clean(spark, tables))
+    days.repartition("date", "vault_id").write.partitionBy("date").parquet(path)
+    return spark.read.schema(days.schema).parquet(path).select(*days.columns)
+
+
+def life_table_by_age(spark: SparkSession, tables: str) -> DataFrame:
+    """Failure rate and survival of each model by year of operating age."""
+    return history.life_table_by_age(landed_readings(spark, tables))
+
+
+def failure_warning_signs(spark: SparkSession, tables: str) -> DataFrame:
+    """Which error counters rise before drives fail, compared with healthy drives."""
+    return history.failure_warning_signs(landed_readings(spark, tables))
+
+
+def daily_failure_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of the daily failure totals as late and corrected files arrived."""
+    return history.daily_failure_revisions(
+        with_arrival(landed_readings(spark, tables), load_table(spark, tables, LANDED_FILES)))
+
+
 # Approximate and learned -----------------------------------------------------
 
 def approx_drives_per_vault_day(spark: SparkSession, tables: str) -> DataFrame:
