@@ -15,7 +15,7 @@ from drivestats.operators import approx, drives, failures, fleet, history, prepa
 from drivestats.plans import checks, export, health_models, incremental, ingest, maintenance, publish
 from drivestats.schema import SMART_COUNTERS
 from drivestats.session import job_dir
-from drivestats.tables import LANDED_FILES, RUNS, SAVED_DAILY, SAVED_MODELS, SAVED_VAULTS, landed_readings, load_table, with_arrival
+from drivestats.tables import LANDED_FILES, RUNS, SAVED_DAILY, SAVED_MODELS, SAVED_VAULTS, files_by_arrival, landed_readings, load_table, with_arrival
 
 
 def _clean(spark: SparkSession, tables: str) -> DataFrame:
@@ -392,6 +392,14 @@ def incremental_ingest_upsert(spark: SparkSession, tables: str) -> DataFrame:
         spark, landed_readings(spark, tables), job_dir(spark, "upsert"), arrivals=arrivals)
 
 
+def retract_landed_file(spark: SparkSession, tables: str, source_file: str | None = None) -> DataFrame:
+    """The curated table after a landed file, by default the last to arrive, is taken back out."""
+    raw, arrivals, root = landed_readings(spark, tables), load_table(spark, tables, LANDED_FILES), job_dir(spark, "retract")
+    table = incremental.incremental_ingest(spark, raw, root, arrivals=arrivals)
+    files = [source_file] if source_file else files_by_arrival(with_arrival(raw, arrivals))
+    return incremental.retract_file(spark, raw, root, files[-1], arrivals) if files else table
+
+
 # Drive days over time ---------------------------------------------------------
 
 def drive_day_table(spark: SparkSession, tables: str) -> DataFrame:

@@ -100,6 +100,44 @@ def _read_days(spark: SparkSession, folders: list[str]) -> DataFrame | None:
     return spark.read.parquet(*folders).select(*STORED) if folders else None
 
 
+def _table(spark: SparkSession, raw: DataFrame, days: dict[str, str]) -> DataFrame:
+    table = _read_days(spark, sorted(days.values()))
+    if table is None:
+        return spark.createDataFrame([], clean_readings(raw, "source_file", "line_no").schema)
+    return table.select(*COLUMNS)
+
+
+def retract_file(
+    spark: SparkSession, raw: DataFrame, state_root: str, source_file: str, arrivals: DataFrame | None = None
+) -> DataFrame:
+    """Take ``source_file`` back out of the curated table and return the table.
+
+    Only the days that the file holds are written anew, from the landed
+    lines of the other files applied so far.  The commit record names the
+    file as retracted; it stays among the applied files, so later ingests
+    leave it out.  A file that was never applied changes nothing.
+    """
+    root = state_root.rstrip("/")
+    done = _committed(spark, root)
+    days: dict[str, str] = dict(done[-1]["days"]) if done else {}
+    held = {f for r in done for f in r["files"]} - {f for r in done for f in r.get("retracted", [])}
+    if source_file not in held:
+        return _table(spark, raw, days)
+    batch_no = done[-1]["batch"] + 1
+    folder = f"{root}/versions/v={batch_no}-{uuid.uuid4().hex[:12]}"
+    day = F.date_format("date", "yyyy-MM-dd")
+    lines = with_arrival(raw.filter(F.col("source_file").isin(sorted(held))), arrivals)
+    keyed = clean_readings(lines, "source_file", "line_no", "arrived_at").filter(
+        F.col("date").isNotNull() & F.col("serial_number").isNotNull()).withColumn("day", day)
+    touched = [r["day"] for r in keyed.filter(F.col("source_file") == source_file).select("day").distinct().collect()]
+    rest = keyed.filter((F.col("source_file") != source_file) & F.col("day").isin(touched))
+    batch_winners(rest).withColumn("day", day).write.mode("errorifexists").partitionBy("day").parquet(folder)
+    left = {r["day"] for r in rest.select("day").distinct().collect()}
+    days = {d: path for d, path in days.items() if d not in touched} | {d: f"{folder}/day={d}" for d in left}
+    _commit(spark, root, {"batch": batch_no, "files": [], "retracted": [source_file], "days": days})
+    return _table(spark, raw, days)
+
+
 def incremental_ingest(
     spark: SparkSession,
     raw: DataFrame,
@@ -142,22 +180,24 @@ def incremental_ingest(
         days.update({d: f"{root}/versions/{attempt}/day={d}" for d in touched})
         _commit(spark, root, {"batch": batch_no, "files": chosen, "days": days})
         runs += 1
-    table = _read_days(spark, sorted(days.values()))
-    if table is None:
-        return spark.createDataFrame([], clean_readings(raw, "source_file", "line_no").schema)
-    return table.select(*COLUMNS)
+    return _table(spark, raw, days)
 
 
 # Expected-result SQL (DuckDB): the final curated table over a view ``drive_readings``.
-def _final_table_sql() -> str:
+def _final_table_sql(files: str = "true") -> str:
     from drivestats.operators.prepare import clean_with
 
     return f"""WITH c AS ({clean_with('source_file', 'line_no')})
 SELECT date, serial_number, model, failure, vault_id, source_file, line_no
 FROM c LEFT JOIN landed_files USING (source_file)
-WHERE date IS NOT NULL AND serial_number IS NOT NULL
+WHERE date IS NOT NULL AND serial_number IS NOT NULL AND {files}
 QUALIFY row_number() OVER (PARTITION BY date, serial_number
                            ORDER BY arrived_at DESC NULLS LAST, source_file DESC, line_no DESC) = 1"""
 
 
 FINAL_TABLE_SQL = _final_table_sql()
+
+# The same when the file that arrived last is retracted.
+WITHOUT_LAST_FILE_SQL = _final_table_sql("""source_file <> (
+  SELECT source_file FROM (SELECT DISTINCT source_file FROM drive_readings) LEFT JOIN landed_files USING (source_file)
+  ORDER BY arrived_at DESC NULLS LAST, source_file DESC LIMIT 1)""")
