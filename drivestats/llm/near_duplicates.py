@@ -69,13 +69,14 @@ def full_sets(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 def _shared_at_least(n: Column, similarity: float) -> Column:
     """How many sketch values a set of size ``n`` shares with any similar set.
 
-    The union has at most ``n / similarity`` values.  Up to ``SKETCH`` the
-    sketch holds it whole and the count is exact; beyond, the count is that
-    of a sample drawn without replacement, less some deviations.
+    The union has from ``n`` to ``n / similarity`` values.  If it fits into
+    the sketch, at least ``n * similarity`` are shared; if not, the count is
+    that of a sample drawn without replacement, less some deviations.  Either
+    may hold for the same ``n``, so the smaller count is asked for.
     """
     union = n / similarity
     deviation = F.sqrt(similarity * (1 - similarity) / SKETCH * (1 - SKETCH / F.greatest(union, F.lit(SKETCH))))
-    return F.ceil(F.when(union <= SKETCH, n * similarity).otherwise(SKETCH * (similarity - SLACK * deviation)) - 1e-9)
+    return F.ceil(F.least(n * similarity, SKETCH * (similarity - SLACK * deviation)) - 1e-9)
 
 
 def inverted_lists(classes: DataFrame, similarity: float) -> DataFrame:
