@@ -7,7 +7,7 @@ nearest to it.  All candidates found are ranked by their exact cosine.
 
 Equal vectors are indexed once, with as many of their smallest ids as a
 result can hold, which keeps results exact and hot vectors cheap.  Large
-buckets are searched in blocks.  Vectors that are NULL, zero or hold NULL
+buckets are searched in blocks, so that no group grows with the table.  Vectors that are NULL, zero or hold NULL
 or non-finite components take no part.  Repeated rows count once.
 """
 
@@ -26,8 +26,10 @@ from drivestats.llm.common import stored
 TABLES = 12
 PROBES = 8
 FLIPS = 3
-#: Vectors of one bucket that a task compares with the queries at once.
+#: Vectors, and queries, of one bucket that meet in one group.
 BLOCK = 20_000
+#: Queries of a group that are scored at once.
+AT_ONCE = 256
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -52,20 +54,40 @@ def nearest_axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
 
 
 def _filed(table: DataFrame, probes: int, kind: str) -> DataFrame:
-    """Every row of ``table`` (``ids``, ``embedding``) once per table and axis."""
+    """``table`` (``ids``, ``embedding``) with the ``buckets`` of every row, one per table and axis."""
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             vectors = np.array(batch.column("embedding").to_pylist(), float)
-            for number in range(TABLES):
-                axes = nearest_axes(vectors, number, probes)
-                for probe in range(axes.shape[1]):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(axes), number, np.int32)), pa.array(axes[:, probe].astype(np.int32)), *batch.columns],
-                        names=["table", "axis", *batch.schema.names])
+            buckets = np.concatenate([nearest_axes(vectors, number, probes) * TABLES + number for number in range(TABLES)], 1)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(list(buckets.astype(np.int32)), pa.list_(pa.int32()))],
+                names=[*batch.schema.names, "buckets"])
 
-    return table.mapInArrow(filed, f"table int, axis int, ids {kind}, embedding array<double>")
+    return table.mapInArrow(filed, f"ids {kind}, embedding array<double>, buckets array<int>")
+
+
+def in_blocks(asking: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides (``ids``, ``embedding``, ``buckets``) with the ``bucket``, ``part`` and ``block`` in which they meet.
+
+    Each bucket is split by its own size: its queries into parts and its
+    vectors into blocks of about ``BLOCK`` rows.  Every part meets every block.
+    """
+    def sizes(side: DataFrame, name: str) -> DataFrame:
+        return side.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(
+            F.ceil(F.count("*") / BLOCK).alias(name))
+
+    # One row per table and axis, however many vectors there are.
+    split = F.broadcast(stored(sizes(asking, "parts").join(sizes(held, "blocks"), "bucket"), "buckets"))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        rows = side.select("ids", "embedding", F.explode("buckets").alias("bucket")).join(split, "bucket")
+        return rows.select(
+            "ids", "embedding", "bucket", F.pmod(F.xxhash64("ids"), F.col(own)).alias(own[:-1]),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other[:-1]))
+
+    return dealt(asking, "parts", "blocks"), dealt(held, "blocks", "parts")
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -93,25 +115,27 @@ def nearest_neighbours(vectors: DataFrame, asked: Column, k: int = 5) -> DataFra
         F.sort_array(F.collect_list("vec_id")).alias("ids"))
     queries = rows.where("asked").groupBy("embedding").agg(F.min("vec_id").alias("ids"))
 
-    blocks = max(1, -(-rows.count() // (64 * BLOCK)))
-    block = F.pmod(F.xxhash64("ids"), F.lit(blocks)).cast("int")
-    index = _filed(classes.select("ids", "embedding"), 1, "array<bigint>").withColumn("block", block)
-    probes = _filed(queries.select("ids", "embedding"), PROBES, "bigint").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    probes = stored(_filed(queries.select("ids", "embedding"), PROBES, "bigint"), "probes")
+    index = stored(_filed(classes.select("ids", "embedding"), 1, "array<bigint>"), "index")
 
     def best(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if asking.empty or held.empty:
             return pd.DataFrame({"query": [], "score": [], "ids": []}, dtype=object)
         held = held.iloc[np.argsort([ids[0] for ids in held["ids"]])]
-        scores = _unit(asking["embedding"]) @ _unit(held["embedding"]).T
-        top = np.argsort(-scores, 1, kind="stable")[:, :k + 1]
-        return pd.DataFrame({
-            "query": np.repeat(asking["ids"].to_numpy(), top.shape[1]),
-            "score": np.take_along_axis(scores, top, 1).ravel(),
-            "ids": held["ids"].to_numpy()[top.ravel()]})
-
-    where = ["table", "axis", "block"]
-    found = probes.groupBy(*where).cogroup(index.groupBy(*where)).applyInPandas(
+        directions, ids, found = _unit(held["embedding"]).T, held["ids"].to_numpy(), []
+        for start in range(0, len(asking), AT_ONCE):
+            some = asking.iloc[start:start + AT_ONCE]
+            scores = _unit(some["embedding"]) @ directions
+            top = np.argsort(-scores, 1, kind="stable")[:, :k + 1]
+            found.append(pd.DataFrame({
+                "query": np.repeat(some["ids"].to_numpy(), top.shape[1]),
+                "score": np.take_along_axis(scores, top, 1).ravel(),
+                "ids": ids[top.ravel()]}))
+        return pd.concat(found)
+
+    where = ["bucket", "part", "block"]
+    asking, held = in_blocks(probes, index)
+    found = asking.groupBy(*where).cogroup(held.groupBy(*where)).applyInPandas(
         best, "query bigint, score double, ids array<bigint>")
     found = found.select("query", "score", F.explode("ids").alias("vec_id")).groupBy("query", "vec_id").agg(
         F.max("score").alias("score"))
