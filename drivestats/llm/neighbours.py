@@ -4,6 +4,7 @@ Each of ``TABLES`` tables turns the unit vectors by sign flips and fast
 Hadamard transforms, a pseudo-random rotation, and files every vector
 under the nearest signed axis.  A query looks into the ``PROBES`` axes
 nearest to it.  All candidates found are ranked by their exact cosine.
+A query that finds too few is compared with all vectors.
 
 Equal vectors are indexed once, with as many of their smallest ids as a
 result can hold, which keeps results exact and hot vectors cheap.  Large
@@ -134,14 +135,26 @@ def nearest_neighbours(vectors: DataFrame, asked: Column, k: int = 5) -> DataFra
         return pd.concat(found)
 
     where = ["bucket", "part", "block"]
-    asking, held = in_blocks(probes, index)
-    found = asking.groupBy(*where).cogroup(held.groupBy(*where)).applyInPandas(
-        best, "query bigint, score double, ids array<bigint>")
-    found = found.select("query", "score", F.explode("ids").alias("vec_id")).groupBy("query", "vec_id").agg(
-        F.max("score").alias("score"))
     order = [F.col("score").desc(), F.col("vec_id")]
-    found = found.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(*order))).where(
-        F.col("place") <= k + 1).drop("place")
+
+    def searched(asking: DataFrame, held: DataFrame) -> DataFrame:
+        asking, held = in_blocks(asking, held)
+        found = asking.groupBy(*where).cogroup(held.groupBy(*where)).applyInPandas(
+            best, "query bigint, score double, ids array<bigint>")
+        found = found.select("query", "score", F.explode("ids").alias("vec_id")).groupBy("query", "vec_id").agg(
+            F.max("score").alias("score"))
+        place = F.row_number().over(Window.partitionBy("query").orderBy(*order))
+        return found.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+
+    found = stored(searched(probes, index), "found")
+    # A query finds at least itself.  One with too few others shares its own
+    # buckets with fewer than k, so there are only some per axis.
+    enough = found.groupBy("query").count().where(F.col("count") > k).select("query")
+    short = stored(probes.join(enough, F.col("ids") == F.col("query"), "left_anti").select("ids", "embedding"), "short")
+    if not short.isEmpty():
+        one_bucket = F.array(F.lit(0)).alias("buckets")
+        everywhere = searched(short.select("*", one_bucket), index.select("ids", "embedding", one_bucket))
+        found = found.join(enough, "query").unionByName(everywhere)
     asking = rows.where("asked").select(F.col("vec_id").alias("query_id"), "embedding").join(
         queries.withColumnRenamed("ids", "query"), "embedding").select("query_id", "query")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*order))
