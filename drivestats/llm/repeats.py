@@ -5,7 +5,10 @@ the smallest hash, so equal strings meet at equal anchors.  Stretches
 around anchors that occur once are left alone.  Equal stretches are
 merged; the different ones of an anchor are compared by a
 Burrows-Wheeler transform of their bytes: repeated strings are extended
-backwards, one byte at a time, until they reach the length.
+backwards, one byte at a time, until they reach the length.  A common
+phrase can be an anchor with any number of different stretches.  Their
+strings are dealt out one by one and meet by their hashes, so that no
+task holds the whole anchor.
 
 A string that starts earlier (in a smaller ``doc_id``, or before in the
 same text) wins; every byte that a later one covers is removed.  Texts
@@ -31,8 +34,10 @@ LENGTH = 100
 GRAM = 32
 #: String starts handled at once in very long texts.
 STARTS_AT_ONCE = 1 << 22
-#: Bytes of stretches that one transform covers, unless one anchor has more.
+#: Bytes of stretches after which a transform takes no further anchor.
 TRANSFORM_BYTES = 1_000_000
+#: Different stretches that one anchor brings to a transform; a stretch has less than twice ``LENGTH`` bytes.
+CROWDED = TRANSFORM_BYTES // (2 * LENGTH)
 
 
 def anchored(text: bytes) -> Iterator[tuple[int, int, int]]:
@@ -152,6 +157,17 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield done()
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash and place of every string of the stretches."""
+    for batch in batches:
+        rows = [(doc, start + i, xxhash.xxh3_128_digest(part[i:i + LENGTH]))
+                for doc, start, part in zip(*(batch.column(c).to_pylist() for c in ("doc", "start", "part")), strict=True)
+                for i in range(len(part) - LENGTH + 1)]
+        docs, starts, hashes = zip(*rows, strict=True) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(docs, pa.int64()), pa.array(starts, pa.int64()), pa.array(hashes, pa.binary())], names=["doc", "start", "string"])
+
+
 def covered_spans(docs: DataFrame) -> DataFrame:
     """``doc``, ``start`` and ``end`` of byte ranges that repeat earlier text; ranges may overlap.
 
@@ -167,11 +183,22 @@ def covered_spans(docs: DataFrame) -> DataFrame:
     again = found.select("anchor", "kind", "doc", "start", F.length("part").alias("bytes")).join(
         firsts.where("n > 1"), ["anchor", "kind"]).where(place != F.col("first")).select(
         "doc", "start", (F.col("start") + F.col("bytes")).alias("end"))
-    several = firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    compared = found.join(firsts.join(several, "anchor").select(
-        F.col("first.doc").alias("doc"), F.col("first.start").alias("start"), "anchor"), ["doc", "start", "anchor"])
-    return compared.select("anchor", "doc", "start", "part").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    several = stored(firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "several")
+
+    def different(anchors: DataFrame) -> DataFrame:
+        return found.join(firsts.join(anchors, "anchor").select(
+            F.col("first.doc").alias("doc"), F.col("first.start").alias("start"), "anchor"), ["doc", "start", "anchor"]).select(
+            "anchor", "doc", "start", "part")
+
+    spans = different(several.where(F.col("kinds") <= CROWDED)).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _compared, "doc bigint, start bigint, end bigint").union(again)
+    crowded = several.where(F.col("kinds") > CROWDED)
+    if crowded.isEmpty():
+        return spans
+    strings = stored(different(crowded).mapInArrow(_strings, "doc bigint, start bigint, string binary"), "strings")
+    repeated = strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return spans.union(strings.join(repeated, "string").where(place != F.col("first")).select(
+        "doc", "start", (F.col("start") + LENGTH).alias("end")))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
