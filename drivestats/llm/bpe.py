@@ -3,8 +3,8 @@
 A rolling hash over the characters chooses where to cut, so equal
 passages give equal chunks wherever they stand.  Every distinct chunk is
 encoded once per worker.  A cut that falls inside a word would change
-its tokens: the join is repaired by encoding the stretch between the
-nearest word boundaries anew, after which the tokens equal those of the
+its tokens, so it moves to the nearest word boundaries on both sides
+before anything is encoded, and the joined tokens equal those of the
 whole text.  Texts that break off nowhere stay one chunk.
 
 A NULL text counts as empty and has no tokens.  Repeated rows are
@@ -66,7 +66,7 @@ def hash_cuts(chars: np.ndarray) -> np.ndarray:
 
 
 def chunk_ends(text: str) -> list[int]:
-    """Where the chunks and the repaired joins between them end."""
+    """Where the chunks end: at the word boundaries around each hash cut."""
     chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     ends = np.array([len(text)])
     if len(chars) > HASH_WIDTH:
