@@ -31,6 +31,22 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array; ``combine`` takes two values, as a sum or maximum does.
+
+    Each pass reaches twice as far back, so n values take about log n passes.
+    """
+    def reached(totals: Column, power: Column) -> Column:
+        return F.transform(totals, lambda value, i: F.coalesce(
+            combine(value, F.get(totals, i - F.pow(F.lit(2), power).cast("int"))), value))
+
+    def total(values: Column) -> Column:
+        passes = F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int")
+        return F.when(F.size(values) < 2, values).otherwise(F.aggregate(F.sequence(F.lit(0), passes), values, reached))
+
+    return bind(values, total)
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, with NULL read as empty."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from drivestats.llm import (
     archives,
     bpe,
+    fill_in_middle,
+    licenses,
     main_text,
     mixing,
     near_duplicates,
@@ -18,6 +20,7 @@ from drivestats.llm import (
     repeats,
     secrets,
     toxicity,
+    vector_codes,
 )
 from drivestats.tables import load_table
 
@@ -89,3 +92,19 @@ def extract_main_text(spark: SparkSession, tables: str) -> DataFrame:
     pages = load_table(spark, tables, "pages")
     texts = main_text.extract_main_text(pages, main_text.labeller_for(pages))
     return texts.select("*", F.length("text").cast("long").alias("n_chars"))
+
+
+def compress_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The code of every vector, its error and that of its label."""
+    coded = vector_codes.compress_vectors(load_table(spark, tables, "embeddings"))
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", "codebooks_sha256")
+
+
+def scan_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Licenses that every document names."""
+    return licenses.license_digest(licenses.scan_licenses(_documents(spark, tables)))
+
+
+def fill_in_middle_examples(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, as digests."""
+    return fill_in_middle.example_digest(fill_in_middle.fill_in_middle(_documents(spark, tables)))
