@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"drivestats-{args.command}").getOrCreate()
     if args.command == "ingest":
         formats = tuple(f.strip() for f in args.formats.split(",") if f.strip())
-        ingest.ingest(spark, read_landed(spark, args.landed), args.out, formats=formats)
+        ingest.ingest(spark, read_landed(spark, args.landed), args.out, formats=formats, with_drive_days=True)
     elif args.command == "save":
         readings = load_dataset(spark, args.curated)
         if args.sink == "files":

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from drivestats.operators import approx, drives, failures, fleet, history, prepare, quality, reconcile, saved
-from drivestats.plans import checks, export, health_models, incremental, ingest, maintenance, publish
+from drivestats.plans import checks, drive_days, export, health_models, incremental, ingest, maintenance, publish
 from drivestats.schema import SMART_COUNTERS
 from drivestats.session import job_dir
 from drivestats.tables import LANDED_FILES, RUNS, SAVED_DAILY, SAVED_MODELS, SAVED_VAULTS, files_by_arrival, landed_readings, load_table, with_arrival
@@ -22,6 +22,11 @@ def _clean(spark: SparkSession, tables: str) -> DataFrame:
     return prepare.clean_readings(landed_readings(spark, tables))
 
 
+def _drive_days(spark: SparkSession, tables: str) -> DataFrame:
+    """The drive-day table after taking in all landed readings."""
+    return drive_days.add_landed(spark, landed_readings(spark, tables), job_dir(spark, "drive-days"))
+
+
 # Preparation ---------------------------------------------------------------
 
 def clean_readings(spark: SparkSession, tables: str) -> DataFrame:
@@ -87,17 +92,17 @@ def daily_fleet_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def model_failure_rates(spark: SparkSession, tables: str) -> DataFrame:
     """Drive days, failed drive days and annualised failure rate per model."""
-    return fleet.model_failure_rates(_clean(spark, tables))
+    return fleet.model_failure_rates(_drive_days(spark, tables))
 
 
 def model_afr_confidence(spark: SparkSession, tables: str) -> DataFrame:
     """Annualised failure rate per model with a 95% Poisson interval."""
-    return fleet.model_afr_confidence(_clean(spark, tables))
+    return fleet.model_afr_confidence(_drive_days(spark, tables))
 
 
 def vault_failure_rates(spark: SparkSession, tables: str) -> DataFrame:
     """Drive days, failed drive days and failures per 1000 drive days per vault."""
-    return fleet.vault_failure_rates(_clean(spark, tables))
+    return fleet.vault_failure_rates(_drive_days(spark, tables))
 
 
 def failures_by_capacity(spark: SparkSession, tables: str) -> DataFrame:
@@ -137,7 +142,7 @@ def vault_failure_spikes(spark: SparkSession, tables: str) -> DataFrame:
 
 def vault_failure_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     """Vault days whose failures exceed their model-mix expectation by 3 standard deviations."""
-    return fleet.vault_failure_anomalies(_clean(spark, tables))
+    return fleet.vault_failure_anomalies(_drive_days(spark, tables))
 
 
 def failed_model_pairs(spark: SparkSession, tables: str) -> DataFrame:
@@ -154,7 +159,7 @@ def vault_model_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 def drive_lifecycle(spark: SparkSession, tables: str) -> DataFrame:
     """Per drive: first and last day, days reported, failure day and vaults."""
-    return drives.drive_lifecycle(_clean(spark, tables))
+    return drives.drive_lifecycle(_drive_days(spark, tables))
 
 
 def readings_after_failure(spark: SparkSession, tables: str) -> DataFrame:
@@ -403,11 +408,8 @@ def retract_landed_file(spark: SparkSession, tables: str, source_file: str | Non
 # Drive days over time ---------------------------------------------------------
 
 def drive_day_table(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per day, drive, model and vault, written as a table partitioned by day."""
-    path = f"{job_dir(spark, 'drive-days')}/drive_days.parquet"
-    days = history.drive_day_table(_clean(spark, tables))
-    days.repartition("date", "vault_id").write.partitionBy("date").parquet(path)
-    return spark.read.schema(days.schema).parquet(path).select(*days.columns)
+    """One row per day, drive, model and vault, as ingest keeps them."""
+    return _drive_days(spark, tables).select(*drive_days.COLUMNS)
 
 
 def life_table_by_age(spark: SparkSession, tables: str) -> DataFrame:

@@ -31,21 +31,22 @@ def failure_dates(readings: DataFrame) -> DataFrame:
     )
 
 
-def drive_lifecycle(readings: DataFrame) -> DataFrame:
+def drive_lifecycle(days: DataFrame) -> DataFrame:
     """Per drive: first and last day, days reported, failure day and vaults seen.
 
+    ``days`` is the drive-day table.
+
     A drive's distinct days and vaults are bounded by the day span, so they
     are counted as set sizes in one aggregate (sets merge map-side), not
     as distinct aggregates, which would expand every row.
     """
     return (
-        _dated_drives(readings)
-        .groupBy("serial_number")
+        days.groupBy("serial_number")
         .agg(
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
             F.size(F.collect_set("date")).cast("bigint").alias("days_reported"),
-            F.min(F.when(_failed(), F.col("date"))).alias("failure_date"),
+            F.min(F.when(F.col("failed"), F.col("date"))).alias("failure_date"),
             F.size(F.collect_set("vault_id")).cast("bigint").alias("vaults"),
         )
         .select(

@@ -2,11 +2,9 @@
 running and rolling totals, per-vault rankings, spikes and model mix.
 
 A *drive day* is a distinct ``(date, serial_number)`` pair: repeated
-lines and re-sent readings do not add drive days.  Rates are computed in
-two aggregation steps, first by ``(group, date, serial_number)`` (keys
-spread over all drives, so a hot model or vault cannot concentrate in
-one task) and then by the group, whose input is already one row per
-drive day.
+lines and re-sent readings do not add drive days.  Rates and anomalies
+read the drive-day table that ingest keeps
+(:mod:`drivestats.plans.drive_days`), as ``days``.
 
 Windowed operators partition by vault or model and order by day.  They
 run over per-day aggregates, so each window partition holds at most one
@@ -45,22 +43,21 @@ def _drive_days(readings: DataFrame, key: str | object) -> DataFrame:
     )
 
 
-def _rates(readings: DataFrame, key: str) -> DataFrame:
-    return (
-        _drive_days(readings, key)
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("drive_days"), F.sum("failed").cast("bigint").alias("failures"))
-    )
+def _rates(days: DataFrame, key: str) -> DataFrame:
+    """Sums over the drive-day table, which counts every drive day of a model or vault once."""
+    name = key.removesuffix("_id")
+    return days.groupBy(key).agg(
+        F.sum(f"{name}_days").alias("drive_days"), F.sum(f"{name}_failures").alias("failures"))
 
 
-def model_failure_rates(readings: DataFrame) -> DataFrame:
+def model_failure_rates(days: DataFrame) -> DataFrame:
     """Drive days, failed drive days and annualised failure rate per model."""
-    return _rates(readings, "model").withColumn(
+    return _rates(days, "model").withColumn(
         "afr_percent", F.col("failures") / F.col("drive_days") * 365.0 * 100.0
     )
 
 
-def model_afr_confidence(readings: DataFrame, z: float = 1.96) -> DataFrame:
+def model_afr_confidence(days: DataFrame, z: float = 1.96) -> DataFrame:
     """Annualised failure rate per model with a Poisson confidence interval.
 
     Failed drive days are treated as a Poisson count over the model's
@@ -78,7 +75,7 @@ def model_afr_confidence(readings: DataFrame, z: float = 1.96) -> DataFrame:
     g = f + 1.0
     upper = g * cube(1.0 - 1.0 / (9.0 * g) + F.lit(z) / (3.0 * F.sqrt(g)))
     scale = F.lit(365.0 * 100.0) / F.col("drive_days")
-    return _rates(readings, "model").select(
+    return _rates(days, "model").select(
         "model",
         "drive_days",
         "failures",
@@ -88,9 +85,9 @@ def model_afr_confidence(readings: DataFrame, z: float = 1.96) -> DataFrame:
     )
 
 
-def vault_failure_rates(readings: DataFrame) -> DataFrame:
+def vault_failure_rates(days: DataFrame) -> DataFrame:
     """Drive days, failed drive days and failures per 1000 drive days per vault."""
-    return _rates(readings, "vault_id").withColumn(
+    return _rates(days, "vault_id").withColumn(
         "failures_per_1000", F.col("failures") * 1000.0 / F.col("drive_days")
     )
 
@@ -104,7 +101,8 @@ def failures_by_capacity(raw_valid: DataFrame) -> DataFrame:
     """
     cap = strict_bigint("capacity_bytes")
     with_cap = raw_valid.withColumn("capacity_bytes", F.when(cap >= 0, cap))
-    return _rates(with_cap, "capacity_bytes").select("capacity_bytes", "drive_days", "failures")
+    return _drive_days(with_cap, "capacity_bytes").groupBy("capacity_bytes").agg(
+        F.count(F.lit(1)).alias("drive_days"), F.sum("failed").cast("bigint").alias("failures"))
 
 
 def drive_temperature_risk(valid: DataFrame, band_width: int = 5) -> DataFrame:
@@ -196,7 +194,7 @@ def vault_failure_spikes(readings: DataFrame, factor: float = 3.0, minimum: int
     )
 
 
-def vault_failure_anomalies(readings: DataFrame, min_failures: int = 2, min_z: float = 3.0) -> DataFrame:
+def vault_failure_anomalies(days: DataFrame, min_failures: int = 2, min_z: float = 3.0) -> DataFrame:
     """Vault days with more failed drive days than their model mix predicts.
 
     Each model's daily failure probability is its failed drive days over
@@ -212,13 +210,9 @@ def vault_failure_anomalies(readings: DataFrame, min_failures: int = 2, min_z: f
     per-vault-day counts by model; both sides are aggregates, and the
     planner broadcasts the rates when they are small at run time.
     """
-    days = _drive_days(readings.withColumn("vm", F.struct("vault_id", "model")), "vm").select(
-        F.col("vm.vault_id").alias("vault_id"), F.col("vm.model").alias("model"), "date", "serial_number", "failed"
-    )
-    rates = days.groupBy("model").agg((F.sum("failed") / F.count(F.lit(1))).alias("rate"))
-    per_model = days.groupBy("vault_id", "date", "model").agg(
-        F.count(F.lit(1)).alias("drive_days"), F.sum("failed").alias("failures")
-    )
+    failed = F.sum(F.col("failed").cast("int"))
+    rates = days.groupBy("model").agg((failed / F.count(F.lit(1))).alias("rate"))
+    per_model = days.groupBy("vault_id", "date", "model").agg(F.count(F.lit(1)).alias("drive_days"), failed.alias("failures"))
     joined = per_model.join(rates, per_model["model"].eqNullSafe(rates["model"])).drop(rates["model"])
     per_day = joined.groupBy("vault_id", "date").agg(
         F.sum("drive_days").alias("drive_days"),

@@ -1,34 +1,41 @@
 """Single-file exports of results for hand-off outside the cluster.
 
-A result is small (bounded by its groups), so it is numbered in result
-order and written by one task as one text file; the file's lines are
-returned as ``(line_no, line)`` rows.
+The lines of a result are numbered in result order by a distributed sort
+and kept in the job folder, so the result is computed once.  One task then
+writes them as one text file, which is what the hand-off asks for.  The
+file's lines are returned as ``(line_no, line)`` rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivestats.functions.csvtext import csv_line
+from drivestats.operators.numbering import numbered
 
 
-def _numbered(df: DataFrame, order: list, line, offset: int, section: int) -> DataFrame:
-    return df.select(
-        F.lit(section).alias("section"),
-        (F.row_number().over(Window.orderBy(*order)) + offset).alias("n"),
-        line.alias("line"),
-    )
+#: What lines are sorted by: part of the file, most failures first, then the keys.
+_ORDER = ("part", "less", "date", "vault_id", "model")
 
 
-def _header(spark: SparkSession, text: str, section: int) -> DataFrame:
-    return spark.range(1).select(F.lit(section).alias("section"), F.lit(0).alias("n"), F.lit(text).alias("line"))
+def _header(spark: SparkSession, text: str, part: int) -> DataFrame:
+    return spark.range(1).select(F.lit(part).alias("part"), F.lit(text).alias("line"))
 
 
-def _write_lines(sections: DataFrame, path: str, mode: str) -> DataFrame:
-    lines = sections.select(
-        F.row_number().over(Window.orderBy("section", "n")).cast("int").alias("line_no"), "line"
-    )
+def _body(result: DataFrame, line: Column, part: int) -> DataFrame:
+    failures = "count" if "count" in result.columns else "failures_count"
+    keys = [c for c in ("date", "vault_id", "model") if c in result.columns]
+    least = F.coalesce(-F.col(failures), F.lit(2**63 - 1)).alias("less")
+    return result.select(F.lit(part).alias("part"), least, *keys, line.alias("line"))
+
+
+def _write_lines(parts: list[DataFrame], path: str, mode: str) -> DataFrame:
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    order = [F.asc_nulls_first(c) for c in _ORDER if c in rows.columns]
+    lines = numbered(rows, order, "line_no").select("line_no", "line")
     lines.repartition(1).sortWithinPartitions("line_no").select("line").write.mode(mode).text(path)
     return lines
 
@@ -39,30 +46,20 @@ def export_daily_failures_csv(spark: SparkSession, q1: DataFrame, path: str, mod
     ``path`` is a folder that receives the single file; pass
     ``mode="overwrite"`` to replace an earlier export there.
     """
-    order = [F.desc("count"), F.asc_nulls_first("date"), F.asc_nulls_first("vault_id")]
-    body = _numbered(q1, order, csv_line(F.date_format("date", "yyyy-MM-dd"), F.col("vault_id"), F.col("count")), 0, 0)
-    return _write_lines(_header(spark, "date,vault_id,count", 0).unionByName(body), path, mode)
+    line = csv_line(F.date_format("date", "yyyy-MM-dd"), F.col("vault_id"), F.col("count"))
+    return _write_lines([_header(spark, "date,vault_id,count", 0), _body(q1, line, 1)], path, mode)
 
 
 def export_ranking_report(
     spark: SparkSession, q21: DataFrame, q22: DataFrame, path: str, mode: str = "errorifexists"
 ) -> DataFrame:
     """Write both rankings as one text file, each under its own header."""
-    models = _numbered(
-        q21, [F.desc_nulls_last("failures_count"), F.asc_nulls_first("model")],
-        csv_line(F.col("model"), F.col("failures_count")), 0, 0,
-    )
-    vaults = _numbered(
-        q22, [F.desc_nulls_last("failures_count"), F.asc_nulls_first("vault_id")],
-        csv_line(F.col("vault_id"), F.col("failures_count"), F.col("list_of_models")), 0, 1,
-    )
-    sections = (
-        _header(spark, "model,failures_count", 0)
-        .unionByName(models)
-        .unionByName(_header(spark, "vault_id,failures_count,list_of_models", 1))
-        .unionByName(vaults)
-    )
-    return _write_lines(sections, path, mode)
+    return _write_lines([
+        _header(spark, "model,failures_count", 0),
+        _body(q21, csv_line(F.col("model"), F.col("failures_count")), 1),
+        _header(spark, "vault_id,failures_count,list_of_models", 2),
+        _body(q22, csv_line(F.col("vault_id"), F.col("failures_count"), F.col("list_of_models")), 3),
+    ], path, mode)
 
 
 def _duck_field(x: str) -> str:

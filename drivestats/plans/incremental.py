@@ -29,13 +29,13 @@ key's rows gather in one task beyond that key's own copies.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivestats.operators.prepare import clean_readings
+from drivestats.plans.commits import commit, committed
 from drivestats.session import persisted
 from drivestats.tables import files_by_arrival, with_arrival
 
@@ -44,43 +44,6 @@ COLUMNS = ["date", "serial_number", "model", "failure", "vault_id", "source_file
 STORED = [*COLUMNS, "arrived_at"]
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _committed(spark: SparkSession, root: str) -> list[dict]:
-    """Commit records in batch order."""
-    fs, log = _hadoop_fs(spark, f"{root}/log")
-    if not fs.exists(log):
-        return []
-    records = []
-    for status in fs.listStatus(log):
-        name = status.getPath().getName()
-        if name.endswith(".json"):
-            stream = fs.open(status.getPath())
-            try:
-                text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-            finally:
-                stream.close()
-            records.append(json.loads(text))
-    return sorted(records, key=lambda r: r["batch"])
-
-
-def _commit(spark: SparkSession, root: str, record: dict) -> None:
-    """Write the record under another name and move it into place, so that it is there as a whole or not at all."""
-    fs, path = _hadoop_fs(spark, f"{root}/log/{record['batch']}.json")
-    _, draft = _hadoop_fs(spark, f"{root}/log/{record['batch']}-{uuid.uuid4().hex[:12]}.draft")
-    stream = fs.create(draft, False)
-    try:
-        stream.write(bytearray(json.dumps(record), "utf-8"))
-    finally:
-        stream.close()
-    if fs.exists(path) or not fs.rename(draft, path):
-        raise RuntimeError(f"batch {record['batch']} was committed by another run")
-
-
 def batch_winners(rows: DataFrame) -> DataFrame:
     """The winning reading of each key: from the file that arrived last, then the largest line."""
     ranked = rows.groupBy(*KEY).agg(
@@ -118,7 +81,7 @@ def retract_file(
     leave it out.  A file that was never applied changes nothing.
     """
     root = state_root.rstrip("/")
-    done = _committed(spark, root)
+    done = committed(spark, root)
     days: dict[str, str] = dict(done[-1]["days"]) if done else {}
     held = {f for r in done for f in r["files"]} - {f for r in done for f in r.get("retracted", [])}
     if source_file not in held:
@@ -134,7 +97,7 @@ def retract_file(
     batch_winners(rest).withColumn("day", day).write.mode("errorifexists").partitionBy("day").parquet(folder)
     left = {r["day"] for r in rest.select("day").distinct().collect()}
     days = {d: path for d, path in days.items() if d not in touched} | {d: f"{folder}/day={d}" for d in left}
-    _commit(spark, root, {"batch": batch_no, "files": [], "retracted": [source_file], "days": days})
+    commit(spark, root, {"batch": batch_no, "files": [], "retracted": [source_file], "days": days})
     return _table(spark, raw, days)
 
 
@@ -156,7 +119,7 @@ def incremental_ingest(
     rest for a later run.
     """
     root = state_root.rstrip("/")
-    done = _committed(spark, root)
+    done = committed(spark, root)
     applied = {f for r in done for f in r["files"]}
     raw = with_arrival(raw, arrivals)
     pending = [f for f in files_by_arrival(raw) if f not in applied]
@@ -178,7 +141,7 @@ def incremental_ingest(
             updated = upsert(current, keyed).withColumn("day", day_text)
             updated.write.mode("errorifexists").partitionBy("day").parquet(f"{root}/versions/{attempt}")
         days.update({d: f"{root}/versions/{attempt}/day={d}" for d in touched})
-        _commit(spark, root, {"batch": batch_no, "files": chosen, "days": days})
+        commit(spark, root, {"batch": batch_no, "files": chosen, "days": days})
         runs += 1
     return _table(spark, raw, days)
 

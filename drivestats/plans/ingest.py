@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from drivestats.operators.prepare import clean_readings, quarantine_invalid_readings
+from drivestats.plans.drive_days import add_landed
 from drivestats.sources.files import load_dataset, write_table
 
 CURATED_FILES = {"parquet": "filtered.parquet", "avro": "filtered.avro", "csv": "filtered.csv"}
@@ -20,12 +21,18 @@ def quarantine_path(root: str) -> str:
     return f"{root.rstrip('/')}/quarantine.parquet"
 
 
+def drive_days_path(root: str) -> str:
+    """Where :func:`ingest` keeps the drive-day table."""
+    return f"{root.rstrip('/')}/drive_days"
+
+
 def ingest(
     spark: SparkSession,
     raw: DataFrame,
     out_root: str,
     formats: tuple[str, ...] = ("parquet", "avro", "csv"),
     partition_by: tuple[str, ...] = (),
+    with_drive_days: bool = False,
 ) -> DataFrame:
     """Validate landed readings and write the curated copies, replacing old ones.
 
@@ -33,7 +40,8 @@ def ingest(
     formats are then written from the Parquet copy, so the raw text is
     parsed once and nothing needs to stay cached on executors.  The
     lines that validation drops go to ``quarantine.parquet`` beside the
-    copies.  Returns the curated rows read back from Parquet.
+    copies.  ``with_drive_days`` also writes the drive-day table, as
+    ``drive_days``.  Returns the curated rows read back from Parquet.
     """
     paths = curated_paths(out_root)
     write_table(clean_readings(raw), paths["parquet"], partition_by=partition_by)
@@ -42,4 +50,6 @@ def ingest(
     for fmt in formats:
         if fmt != "parquet":
             write_table(curated, paths[fmt], partition_by=partition_by)
+    if with_drive_days:
+        add_landed(spark, raw, drive_days_path(out_root), anew=True)
     return curated

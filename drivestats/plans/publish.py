@@ -59,10 +59,23 @@ def publish_files(readings: DataFrame, out_root: str, k: int = 10) -> DataFrame:
 
 
 def publish_documents(
-    readings: DataFrame, out_root: str, mode: str = "overwrite", k: int = 10, database: str = "spark"
+    readings: DataFrame,
+    out_root: str,
+    mode: str = "overwrite",
+    k: int = 10,
+    database: str = "spark",
+    backend: str = "json",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Save the three results as document collections in ``mode``."""
-    return _publish(readings, lambda name, df: save_documents(df, out_root, name, mode=mode, database=database), k)
+    """Save the three results as document collections in ``mode``.
+
+    ``backend`` and ``options`` say where
+    (:func:`drivestats.sources.documents.save_documents`).
+    """
+    def save(name: str, df: DataFrame) -> None:
+        save_documents(df, out_root, name, mode=mode, database=database, backend=backend, options=options)
+
+    return _publish(readings, save, k)
 
 
 # Expected-result SQL (DuckDB): the published rows over a view ``drive_readings``.

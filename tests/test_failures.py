@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from drivestats.operators import failures, prepare
+from drivestats.plans.drive_days import drive_days
 from tests.fixtures import dirty, landed
 
 D = dt.date
@@ -125,7 +126,7 @@ def test_afr_interval_brackets_the_rate(spark, tables):
     from drivestats.operators import fleet
     from drivestats.tables import landed_readings
 
-    got = fleet.model_afr_confidence(prepare.clean_readings(landed_readings(spark, tables))).collect()
+    got = fleet.model_afr_confidence(drive_days(prepare.clean_readings(landed_readings(spark, tables)))).collect()
     assert got
     for r in got:
         assert 0.0 <= r["afr_low_percent"] <= r["afr_percent"] <= r["afr_high_percent"]
@@ -142,7 +143,7 @@ def test_vault_anomaly_scores_match_brute_force(spark, tables):
     clean = prepare.clean_readings(landed_readings(spark, tables))
     got = {
         (r["vault_id"], r["date"]): (r["failures"], r["expected"], r["z_score"])
-        for r in fleet.vault_failure_anomalies(clean, min_failures=0, min_z=-1e9).collect()
+        for r in fleet.vault_failure_anomalies(drive_days(clean), min_failures=0, min_z=-1e9).collect()
     }
     pdf = clean.filter("date IS NOT NULL AND serial_number IS NOT NULL").toPandas()
     pdf["failed"] = (pdf["failure"] == 1).astype(int)
@@ -157,5 +158,5 @@ def test_vault_anomaly_scores_match_brute_force(spark, tables):
         assert failures == row["failures"]
         assert math.isclose(expected, row["expected"], rel_tol=1e-9)
         assert math.isclose(z, (row["failures"] - row["expected"]) / math.sqrt(row["expected"]), rel_tol=1e-9, abs_tol=1e-12)
-    strict = fleet.vault_failure_anomalies(clean).collect()
+    strict = fleet.vault_failure_anomalies(drive_days(clean)).collect()
     assert all(r["failures"] >= 2 and r["z_score"] >= 3 for r in strict)

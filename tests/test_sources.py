@@ -156,3 +156,11 @@ def test_mongodb_backend_needs_the_connector(spark, scratch):
         documents.save_documents(df, scratch, "query_1", backend="mongodb", options={"connection.uri": "mongodb://example.invalid"})
     with pytest.raises(ValueError):
         documents.save_documents(df, scratch, "query_1", backend="couch")
+
+
+def test_publishing_passes_the_document_backend_on(spark, scratch, monkeypatch):
+    seen = []
+    monkeypatch.setattr(publish, "save_documents", lambda df, root, name, **how: seen.append((name, how["backend"], how["options"])))
+    readings = spark.createDataFrame([], CURATED_SCHEMA)
+    publish.publish_documents(readings, scratch, backend="mongodb", options={"connection.uri": "mongodb://store"})
+    assert seen == [(name, "mongodb", {"connection.uri": "mongodb://store"}) for name in ("query_1", "query_2_1", "query_2_2")]
