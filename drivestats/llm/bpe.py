@@ -14,6 +14,7 @@ encoded one by one.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -42,6 +43,9 @@ TEXTS_AT_ONCE = 64
 #: White space beyond ASCII; a boundary never follows it.
 WIDE_SPACES = np.array([0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 
+#: White space that is encoded as one piece, since the pattern can't take a run of any length.
+LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 def word_boundaries(chars: np.ndarray) -> np.ndarray:
     """Positions where a space or line break follows a visible character.
@@ -92,10 +96,20 @@ class ChunkEncoder:
         self.known: dict[str, np.ndarray] = {}
         self.room = REMEMBERED_CHARS
 
+    def _pieces(self, chunk: str) -> Iterator[np.ndarray]:
+        """The tokens of a chunk, long white space apart; its last character belongs to what follows."""
+        at = 0
+        for gap in LONG_GAP.finditer(chunk):
+            end = gap.end() - (gap.end() < len(chunk))
+            yield self.coding.encode_to_numpy(chunk[at:gap.start()], allowed_special="all").astype(np.int32)
+            yield np.array(self.coding._encode_single_piece(chunk[gap.start():end]), np.int32)
+            at = end
+        yield self.coding.encode_to_numpy(chunk[at:], allowed_special="all").astype(np.int32)
+
     def _chunk(self, chunk: str) -> np.ndarray:
         found = self.known.get(chunk)
         if found is None:
-            found = self.coding.encode_to_numpy(chunk, allowed_special="all").astype(np.int32)
+            found = np.concatenate(list(self._pieces(chunk)))
             self.known[chunk] = found
             self.room -= len(chunk)
         return found

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drivestats.llm.common import bind, stored, whole_text
+from drivestats.llm.common import bind, running, stored, whole_text
 from drivestats.llm.trigrams import trigram_query
 
 
@@ -52,24 +52,17 @@ def _no_spans() -> Column:
 def find_spans(text: Column, rule: Rule, place: int) -> Column:
     """Spans of the leftmost non-overlapping matches of a rule, in code points, end exclusive.
 
-    The text is split around its matches; lengths of the pieces and of
-    the matches add up to the positions.
+    The text is split around its matches; running totals of the lengths of
+    the pieces and of the matches give the positions.
     """
     def placed(matches: Column) -> Column:
         pieces = F.transform(F.split(text, rule.pattern, -1), F.length)
-        lengths = F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)), F.length)
-        rows = F.arrays_zip(matches.alias("m"), pieces.alias("before"), lengths.alias("kept"))
-        start = F.struct(F.lit(0).alias("at"), _no_spans().alias("spans"))
-
-        def step(state: Column, row: Column) -> Column:
-            begin = state["at"] + row["before"]
-            end = begin + F.length(row["m"])
-            span = F.struct(begin.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-            spans = F.when(row["kept"] >= rule.least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-            return F.struct(end.alias("at"), spans.cast(SPAN).alias("spans"))
-
-        found = F.filter(rows, lambda row: row["m"].isNotNull())
-        return F.aggregate(found, start, step, lambda state: state["spans"])
+        kept = F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)), F.length)
+        passed = bind(pieces, lambda p: F.transform(matches, lambda m, i: F.length(m) + F.get(p, i)))
+        rows = F.arrays_zip(matches.alias("m"), running(passed, lambda a, b: a + b).alias("end"), kept.alias("kept"))
+        return F.transform(F.filter(rows, lambda row: row["kept"] >= rule.least), lambda row: F.struct(
+            (row["end"] - F.length(row["m"])).alias("start"), F.lit(place).alias("place"),
+            row["end"].alias("end"), F.lit(rule.kind).alias("kind"))).cast(SPAN)
 
     matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     return F.when(text.rlike(rule.pattern), bind(matches, placed)).otherwise(_no_spans())
