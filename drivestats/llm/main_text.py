@@ -69,6 +69,8 @@ class BlockReader(HTMLParser):
         self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if (tag == "body" or tag in BLOCK_TAGS) and any(t == "head" for t, _ in self.open):
+            self._close("head")  # its end tag may be left out
         if tag in BLOCK_TAGS:
             self.end_block()
             if any(t == "p" for t, _ in self.open):
