@@ -14,8 +14,9 @@ group of copies without forming its pairs.  A parity signature of the
 sketches and then the sketch of the union sort out unlikely pairs, and
 the full sets decide.  Where a list still holds several components, their
 members are compared in blocks, inside tasks.  The signatures leave those
-that may have a partner; only these bring their full sets, and the tasks
-return only the links that join components.
+that may have a partner; only these bring their full sets, to one place
+for all lists that a small group shares, and the tasks return only the
+links that join components.
 
 Documents without words have an empty set and stay alone.  Repeated rows
 belong to the same class.  An empty table gives an empty result.
@@ -196,13 +197,13 @@ def _possible(members: DataFrame) -> DataFrame:
     return members.repartition("cell").sortWithinPartitions("cell").mapInArrow(chosen, "cell bigint, node bigint, component bigint")
 
 
-def _joining_links(nodes: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between the groups of some classes, no more than it takes to join them."""
+def _joining_links(components: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between the components of some classes, no more than it takes to join them."""
     sizes = np.array([len(s) for s in sets])
     ends = np.cumsum(sizes)
     values, place = np.unique(np.concatenate(sets), return_inverse=True)
     held = np.zeros(len(values), np.int64)
-    groups, links = groups.copy(), []
+    groups, links = components.copy(), []
     for row in range(1, len(sets)):
         own = place[ends[row - 1]:ends[row]]
         held[own] = 1
@@ -211,25 +212,26 @@ def _joining_links(nodes: np.ndarray, groups: np.ndarray, sets: list[np.ndarray]
         similar = 100 * shared >= percent * (sizes[:row] + sizes[row] - shared)
         for other in np.flatnonzero(similar & (groups[:row] != groups[row])):
             if groups[other] != groups[row]:
-                links.append((int(nodes[other]), int(nodes[row])))
+                links.append(tuple(sorted((int(components[other]), int(components[row])))))
                 groups[groups == groups[other]] = groups[row]
     return links
 
 
 def _links_within(members: DataFrame, similarity: float) -> DataFrame:
-    """Links between different components among the members of each cell (``cell``, ``node``, ``component``, ``shingles``)."""
+    """Pairs of components with a link between members of a cell (``cell``, ``component``, ``shingles``)."""
     percent = round(100 * similarity)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, cell in _whole_cells(batches):
             sets = [s.values.to_numpy() for s in rows.column("shingles")]
-            nodes, components = rows.column("node").to_numpy(), rows.column("component").to_numpy()
+            components = rows.column("component").to_numpy()
             starts = [0, *np.flatnonzero(cell[1:] != cell[:-1]) + 1, len(cell)]
             links = [link for i, j in zip(starts, starts[1:], strict=False)
-                     for link in _joining_links(nodes[i:j], components[i:j], sets[i:j], percent)]
+                     for link in _joining_links(components[i:j], sets[i:j], percent)]
+            links = sorted(set(links))
             yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    return members.repartition("cell").sortWithinPartitions("cell").mapInArrow(compared, "a bigint, b bigint")
+    return members.repartition("cell").sortWithinPartitions("cell").mapInArrow(compared, "a bigint, b bigint").distinct()
 
 
 def _cells(members: DataFrame) -> DataFrame:
@@ -260,6 +262,22 @@ def _cells(members: DataFrame) -> DataFrame:
         F.when(F.col("at.kind") == 0, F.col("key")).otherwise(F.xxhash64("key", "at")).alias("cell"), "key", "node", "component")
 
 
+def _gathered(possible: DataFrame) -> DataFrame:
+    """The same members (``cell``, ``node``, ``component``) in fewer cells, so that full sets move less often.
+
+    Cells with members in common become one, as long as it has no more
+    than ``BLOCK`` members.  All others stay as they are.
+    """
+    first = possible.groupBy("cell").agg(F.min("node").alias("a"))
+    links = stored(possible.join(first, "cell").where("a != node").select("a", F.col("node").alias("b")).distinct(), "meetings")
+    if links.isEmpty():
+        return possible
+    groups = components(links).withColumnRenamed("component", "group")
+    small = groups.groupBy("group").agg(F.count("*").alias("members")).where(F.col("members") <= BLOCK)
+    return possible.join(groups.join(small, "group").select("node", "group"), "node", "left").select(
+        F.coalesce("group", "cell").alias("cell"), "node", "component").distinct()
+
+
 def similar_classes(docs: DataFrame, classes: DataFrame, width: int, similarity: float) -> DataFrame:
     """``node`` and ``component`` of every class that is linked with another."""
     listed = classes.select("node", F.explode("keys").alias("key"))
@@ -286,9 +304,14 @@ def similar_classes(docs: DataFrame, classes: DataFrame, width: int, similarity:
     signed = classes.select("node", "parities", F.slice(F.sort_array("keys"), 1, FIRST_KEYS).alias("firsts"), F.least("n", F.lit(SKETCH)).cast("long").alias("size"),
                             _shared_at_least(F.col("n"), similarity).cast("long").alias("need"))
     possible = stored(_possible(_cells(members).join(signed, "node")), "possible")
-    met = possible.join(sets_of(possible.select("node"), "more-sets"), "node")
+    met = _gathered(possible).join(sets_of(possible.select("node"), "more-sets"), "node").select("cell", "component", "shingles")
     more = stored(_links_within(met, similarity), "more-links")
-    return labels if more.isEmpty() else components(links.union(more))
+    if more.isEmpty():
+        return labels
+    # Only components are joined now, so the links of their members need no further pass.
+    joined = components(more).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    alone = joined.join(labels, F.col("node") == joined.component, "left_anti").select(F.col("component").alias("node"), "component")
+    return labels.union(alone).join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, similarity: float = SIMILARITY) -> DataFrame:
