@@ -33,11 +33,13 @@ LENGTH = 100
 #: Bytes of a gram, a power of 2.
 GRAM = 32
 #: String starts handled at once in very long texts.
-STARTS_AT_ONCE = 1 << 22
+STARTS_AT_ONCE = 1 << 18
 #: Bytes of stretches after which a transform takes no further anchor.
-TRANSFORM_BYTES = 1_000_000
+TRANSFORM_BYTES = 250_000
 #: Different stretches that one anchor brings to a transform; a stretch has less than twice ``LENGTH`` bytes.
-CROWDED = TRANSFORM_BYTES // (2 * LENGTH)
+CROWDED = 5_000
+#: Stretches whose strings are hashed at once.
+STRETCHES_AT_ONCE = 500
 
 
 def anchored(text: bytes) -> Iterator[tuple[int, int, int]]:
@@ -62,14 +64,19 @@ def anchored(text: bytes) -> Iterator[tuple[int, int, int]]:
         yield from zip(grams[at[first]].astype(np.int64).tolist(), (first + base).tolist(), counts.tolist(), strict=True)
 
 
-def suffix_order(codes: np.ndarray) -> np.ndarray:
-    """The rank of every suffix, by doubling the compared length."""
+def suffix_order(codes: np.ndarray, length: int) -> np.ndarray:
+    """The rank of every suffix by its first ``length`` codes or more, by doubling the compared length.
+
+    Suffixes that are equal so far keep the order of their places.
+    """
     rank = np.unique(codes, return_inverse=True)[1].astype(np.int64)
     step = 1
-    while rank.max(initial=0) < len(rank) - 1:
+    while step < length and rank.max(initial=0) < len(rank) - 1:
         later = np.append(rank[step:] + 1, np.zeros(min(step, len(rank)), np.int64))
         rank = np.unique(rank * (len(rank) + 1) + later, return_inverse=True)[1]
         step *= 2
+    order = np.argsort(rank, kind="stable")
+    rank[order] = np.arange(len(rank))
     return rank
 
 
@@ -81,19 +88,20 @@ def repeated_strings(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarr
     one prefix length at a time; intervals of one suffix are dropped.
     """
     codes = np.concatenate([np.append(np.frombuffer(t, np.uint8).astype(np.int64), 256 + i) for i, t in enumerate(texts)])
-    rank = suffix_order(codes)
+    rank = suffix_order(codes, length)
     suffix = np.empty_like(rank)
     suffix[rank] = np.arange(len(rank))
     before = codes[suffix - 1]
     back = rank[suffix - 1]
     alive = np.arange(len(rank))
     key = codes[suffix]
+    held = np.empty_like(rank)
     for size in range(1, length + 1):
         if size > 1:
-            char = before[alive]
-            order = np.argsort(back[alive], kind="stable")
-            key = (char * (len(rank) + 1) + group)[order]
-            alive = back[alive][order]
+            place = back[alive]
+            held[place] = before[alive] * (len(rank) + 1) + group
+            alive = np.sort(place)
+            key = held[alive]
         starts = np.concatenate([[True], key[1:] != key[:-1]]) if len(key) else np.zeros(0, bool)
         group = np.cumsum(starts)
         many = np.bincount(group, minlength=1)[group] > 1
@@ -159,7 +167,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hash and place of every string of the stretches."""
-    for batch in batches:
+    for batch in (b.slice(at, STRETCHES_AT_ONCE) for b in batches for at in range(0, b.num_rows, STRETCHES_AT_ONCE)):
         rows = [(doc, start + i, xxhash.xxh3_128_digest(part[i:i + LENGTH]))
                 for doc, start, part in zip(*(batch.column(c).to_pylist() for c in ("doc", "start", "part")), strict=True)
                 for i in range(len(part) - LENGTH + 1)]
