@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from drivestats.operators import approx, drives, failures, fleet, history, prepare, quality, reconcile, saved
-from drivestats.plans import checks, drive_days, export, health_models, incremental, ingest, maintenance, publish
+from drivestats.plans import checks, drive_days, export, health_models, incremental, ingest, ledger, maintenance, publish, repair
 from drivestats.schema import SMART_COUNTERS
 from drivestats.session import job_dir
 from drivestats.tables import LANDED_FILES, RUNS, SAVED_DAILY, SAVED_MODELS, SAVED_VAULTS, files_by_arrival, landed_readings, load_table, with_arrival
@@ -397,6 +397,16 @@ def incremental_ingest_upsert(spark: SparkSession, tables: str) -> DataFrame:
         spark, landed_readings(spark, tables), job_dir(spark, "upsert"), arrivals=arrivals)
 
 
+def vault_drive_ledger(spark: SparkSession, tables: str) -> DataFrame:
+    """Drives added to, failed in and removed from each vault by day, and how many remain."""
+    return ledger.vault_drive_ledger(incremental_ingest_upsert(spark, tables))
+
+
+def repair_vault_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings with an unreadable vault id, with the vault that the drive's other readings tell."""
+    return repair.ingest_with_repairs(spark, landed_readings(spark, tables), job_dir(spark, "repair"))
+
+
 def retract_landed_file(spark: SparkSession, tables: str, source_file: str | None = None) -> DataFrame:
     """The curated table after a landed file, by default the last to arrive, is taken back out."""
     raw, arrivals, root = landed_readings(spark, tables), load_table(spark, tables, LANDED_FILES), job_dir(spark, "retract")
