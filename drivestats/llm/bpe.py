@@ -2,10 +2,12 @@
 
 A rolling hash over the characters chooses where to cut, so equal
 passages give equal chunks wherever they stand.  Every distinct chunk is
-encoded once per worker.  A cut that falls inside a word would change
-its tokens, so it moves to the nearest word boundaries on both sides
-before anything is encoded, and the joined tokens equal those of the
-whole text.  Texts that break off nowhere stay one chunk.
+encoded once per worker.  A cut may fall inside a word and change its
+tokens, so the words around each join are encoded again, over a growing
+stretch, until the new tokens agree with those of both chunks at its
+ends.  The joined tokens equal those of the whole text.  A text in which
+they never agree is encoded whole, and one without words to part it stays
+one chunk.
 
 A NULL text counts as empty and has no tokens.  Repeated rows are
 encoded one by one.
@@ -15,8 +17,11 @@ from __future__ import annotations
 
 import base64
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +40,8 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 HASH_WIDTH = 8
 #: One cut in about so many characters.
 CHUNK_CHARS = 512
+#: A join is encoded again over at most so many words on each side of the one that was cut.
+REACH = 3
 #: Characters of chunks that a worker remembers before it starts anew.
 REMEMBERED_CHARS = 16_000_000
 #: Texts of one batch that a worker returns.
@@ -69,16 +76,17 @@ def hash_cuts(chars: np.ndarray) -> np.ndarray:
     return np.flatnonzero(rolled < 2**32 // CHUNK_CHARS) + HASH_WIDTH
 
 
-def chunk_ends(text: str) -> list[int]:
-    """Where the chunks end: at the word boundaries around each hash cut."""
-    chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    ends = np.array([len(text)])
-    if len(chars) > HASH_WIDTH:
-        safe = np.concatenate([[0], word_boundaries(chars), ends])
-        cuts = hash_cuts(chars)
-        after = np.searchsorted(safe, cuts)
-        ends = np.unique(np.concatenate([safe[after], safe[np.maximum(after - (safe[after] != cuts), 0)], ends]))
-    return [int(e) for e in ends if e]
+def chunk_cuts(chars: np.ndarray, boundaries: np.ndarray) -> np.ndarray:
+    """The hash cuts with enough words since the one before, so that the stretches around two joins never meet."""
+    cuts = hash_cuts(chars) if len(chars) > HASH_WIDTH else np.zeros(0, np.int64)
+    return cuts[np.diff(np.searchsorted(boundaries, cuts), prepend=0) >= 2 * REACH + 3]
+
+
+class Chunk(NamedTuple):
+    """Tokens, and the bytes before each of them and after the last."""
+
+    ids: np.ndarray
+    places: np.ndarray
 
 
 class ChunkEncoder:
@@ -93,7 +101,10 @@ class ChunkEncoder:
             merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.coding = tiktoken.Encoding(
             "ranks", pat_str=WORD_PATTERN, mergeable_ranks=merges, special_tokens=SPECIAL_TOKENS)
-        self.known: dict[str, np.ndarray] = {}
+        self.sizes = np.zeros(self.coding.n_vocab, np.int64)
+        for token, rank in (merges | {t.encode(): n for t, n in SPECIAL_TOKENS.items()}).items():
+            self.sizes[rank] = len(token)
+        self.known: dict[str, Chunk] = {}
         self.room = REMEMBERED_CHARS
 
     def _pieces(self, chunk: str) -> Iterator[np.ndarray]:
@@ -106,21 +117,47 @@ class ChunkEncoder:
             at = end
         yield self.coding.encode_to_numpy(chunk[at:], allowed_special="all").astype(np.int32)
 
-    def _chunk(self, chunk: str) -> np.ndarray:
-        found = self.known.get(chunk)
+    def _chunk(self, text: str) -> Chunk:
+        found = self.known.get(text)
         if found is None:
-            found = np.concatenate(list(self._pieces(chunk)))
-            self.known[chunk] = found
-            self.room -= len(chunk)
+            ids = np.concatenate(list(self._pieces(text)))
+            found = self.known[text] = Chunk(ids, np.concatenate([[0], np.cumsum(self.sizes[ids])]))
+            self.room -= len(text)
         return found
 
+    def _join(self, text: str, boundaries: list[int], cut: int, left: Chunk, right: Chunk) -> tuple[int, np.ndarray, int] | None:
+        """How many tokens of ``left`` stay, the tokens around the cut, and the first token of ``right`` that stays."""
+        word = bisect_left(boundaries, cut)
+        for reach in range(1, REACH + 1):
+            start = boundaries[word - 1 - reach]
+            end = boundaries[word + reach] if word + reach < len(boundaries) else len(text)
+            again = self._chunk(text[start:end]).ids
+            before = left.places[-1] - len(text[start:cut].encode())
+            after = len(text[cut:end].encode())
+            stay, go_on = left.places.searchsorted(before), right.places.searchsorted(after)
+            agrees = left.places[stay] == before and left.ids[stay] == again[0]
+            if agrees and (end == len(text) or (right.places[go_on] == after and right.ids[go_on - 1] == again[-1])):
+                return stay, again, go_on
+        return None
+
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a whole text."""
+        if not text:
+            return np.zeros(0, np.int32)
         if self.room < 0:
             self.known, self.room = {}, REMEMBERED_CHARS
-        ends = chunk_ends(text)
-        chunks = [self._chunk(text[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
-        return np.concatenate(chunks) if chunks else np.zeros(0, np.int32)
+        chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        boundaries = word_boundaries(chars)
+        cuts, boundaries = chunk_cuts(chars, boundaries).tolist(), boundaries.tolist()
+        chunks = [self._chunk(text[a:b]) for a, b in pairwise([0, *cuts, len(text)]) if a < b]
+        parts, first = [], 0
+        for cut, left, right in zip(cuts, chunks, chunks[1:], strict=False):
+            join = self._join(text, boundaries, cut, left, right)
+            if join is None:
+                return self._chunk(text).ids
+            parts += [left.ids[first:join[0]], join[1]]
+            first = join[2]
+        return np.concatenate([*parts, chunks[-1].ids[first:]])
 
     def decode(self, ids: list[int]) -> str:
         return self.coding.decode(ids)
