@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from drivestats.operators import approx, drives, failures, fleet, history, prepare, quality, reconcile, saved
-from drivestats.plans import checks, drive_days, export, health_models, incremental, ingest, ledger, maintenance, publish, repair
+from drivestats.plans import checks, drive_days, excess, export, health_models, incremental, ingest, ledger, maintenance, publish, repair, spares
 from drivestats.schema import SMART_COUNTERS
 from drivestats.session import job_dir
 from drivestats.tables import LANDED_FILES, RUNS, SAVED_DAILY, SAVED_MODELS, SAVED_VAULTS, files_by_arrival, landed_readings, load_table, with_arrival
@@ -110,6 +110,16 @@ def failures_by_capacity(spark: SparkSession, tables: str) -> DataFrame:
     return fleet.failures_by_capacity(prepare.clean_readings(landed_readings(spark, tables), "capacity_bytes"))
 
 
+def spare_drive_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Failures expected in the last week per capacity, spares to stock, and what happened."""
+    return spares.spare_drive_forecast(prepare.clean_readings(landed_readings(spark, tables), "capacity_bytes"))
+
+
+def vault_model_excess(spark: SparkSession, tables: str) -> DataFrame:
+    """Models that fail more in one vault than the vault's and the model's failure levels explain."""
+    return excess.vault_model_excess(_drive_days(spark, tables))
+
+
 def drive_temperature_risk(spark: SparkSession, tables: str) -> DataFrame:
     """Failed drive days per 1000 drive days by model and 5-degree temperature band."""
     return fleet.drive_temperature_risk(prepare.clean_readings(landed_readings(spark, tables), "s194_temperature_c"))

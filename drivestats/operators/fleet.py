@@ -92,6 +92,12 @@ def vault_failure_rates(days: DataFrame) -> DataFrame:
     )
 
 
+def capacity_days(raw_valid: DataFrame) -> DataFrame:
+    """One row per capacity, day and drive, with ``failed`` 1 on failure days."""
+    cap = strict_bigint("capacity_bytes")
+    return _drive_days(raw_valid.withColumn("capacity_bytes", F.when(cap >= 0, cap)), "capacity_bytes")
+
+
 def failures_by_capacity(raw_valid: DataFrame) -> DataFrame:
     """Drive days and failed drive days per drive capacity.
 
@@ -99,9 +105,7 @@ def failures_by_capacity(raw_valid: DataFrame) -> DataFrame:
     ``capacity_bytes`` text; negative or unreadable capacities form one
     NULL group.
     """
-    cap = strict_bigint("capacity_bytes")
-    with_cap = raw_valid.withColumn("capacity_bytes", F.when(cap >= 0, cap))
-    return _drive_days(with_cap, "capacity_bytes").groupBy("capacity_bytes").agg(
+    return capacity_days(raw_valid).groupBy("capacity_bytes").agg(
         F.count(F.lit(1)).alias("drive_days"), F.sum("failed").cast("bigint").alias("failures"))
 
 

@@ -7,11 +7,11 @@ again after a failure recomputes the same values from the same saved
 state, so a repeated write only adds identical rows.  The current value
 of a key is its value in the latest batch; :func:`latest` reads it back.
 
-A long-running stream accumulates one small folder per batch.
-:func:`compact` writes the current values as a snapshot beside the
-batches; :func:`latest` then reads the newest complete snapshot plus the
-batches after it, so reading stays proportional to the keys, not to the
-number of batches.
+A long-running stream accumulates one small folder per batch.  Every run
+therefore ends with :func:`compact`, which writes the current values as a
+snapshot beside the batches.  :func:`latest` reads the newest complete
+snapshot plus the batches after it, so reading stays proportional to the
+keys, not to the number of batches.
 """
 
 from __future__ import annotations
@@ -28,39 +28,29 @@ from drivestats.operators.prepare import clean_readings
 from drivestats.streaming.source import landed_stream, run_until_caught_up
 
 
-DEFAULT_COMPACT_EVERY = 100
-
-
-def maintain(
-    stream: DataFrame,
-    keys: list[str],
-    aggs: list[Column],
-    out: str,
-    checkpoint: str,
-    compact_every: int | None = DEFAULT_COMPACT_EVERY,
-) -> None:
+def maintain(stream: DataFrame, keys: list[str], aggs: list[Column], out: str, checkpoint: str) -> None:
     """Keep ``aggs`` by ``keys`` up to date in ``out`` until the stream has caught up.
 
-    Once ``compact_every`` batches have accumulated since the newest
-    snapshot, the current values are compacted (see :func:`compact`)
-    after the stream has stopped; ``None`` never compacts.
+    The current values are compacted after the stream has stopped.  If
+    nothing has landed yet, ``out`` is a table without rows.
     """
     root = out.rstrip("/")
+    spark, totals = stream.sparkSession, stream.groupBy(*keys).agg(*aggs)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(f"{root}/batch_id={batch_id}")
 
-    writer = stream.groupBy(*keys).agg(*aggs).writeStream.outputMode("update").foreachBatch(write_batch)
-    run_until_caught_up(writer, checkpoint)
-    if compact_every is not None:
-        spark = stream.sparkSession
-        snapshot = _newest_snapshot(spark, out)
-        batches = spark.read.parquet(out).select("batch_id")
-        if snapshot is not None:
-            batches = batches.filter(F.col("batch_id") > snapshot[0])
-        if batches.distinct().count() >= compact_every:
-            names = [f.name for f in stream.groupBy(*keys).agg(*aggs).schema.fields]
-            compact(spark, out, keys, [n for n in names if n not in keys])
+    run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    fs, path = _folder(spark, root)
+    if not fs.exists(path):
+        spark.createDataFrame([], totals.schema).write.parquet(f"{root}/batch_id=-1")
+    compact(spark, out, keys, [name for name in totals.columns if name not in keys])
+
+
+def _folder(spark: SparkSession, path: str):
+    """The file system of ``path``, and the path as it names it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
 
 def _snapshot_root(out: str) -> str:
@@ -70,8 +60,7 @@ def _snapshot_root(out: str) -> str:
 def _newest_snapshot(spark: SparkSession, out: str) -> tuple[int, str] | None:
     """``(last batch covered, folder)`` of the newest complete snapshot."""
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(_snapshot_root(out))
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, root = _folder(spark, _snapshot_root(out))
     if not fs.exists(root):
         return None
     best = None
@@ -80,20 +69,22 @@ def _newest_snapshot(spark: SparkSession, out: str) -> tuple[int, str] | None:
         name = path.getName()
         if not name.startswith("upto=") or not fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
             continue
-        upto = int(name.split("=", 1)[1].split("-", 1)[0])
+        upto = int(name.split("=", 1)[1].rsplit("-", 1)[0])
         if best is None or upto > best[0]:
             best = (upto, path.toString())
     return best
 
 
-def latest(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The latest emitted values of every key."""
+def latest(spark: SparkSession, out: str, keys: list[str], values: list[str], upto: int | None = None) -> DataFrame:
+    """The latest emitted values of every key, or those as of batch ``upto``."""
     rows = spark.read.parquet(out)
+    if upto is not None:
+        rows = rows.filter(F.col("batch_id") <= upto)
     snapshot = _newest_snapshot(spark, out)
     if snapshot is not None:
-        upto, folder = snapshot
-        base = spark.read.parquet(folder).withColumn("batch_id", F.lit(upto))
-        rows = base.unionByName(rows.filter(F.col("batch_id") > upto).select(*base.columns))
+        covered, folder = snapshot
+        base = spark.read.parquet(folder).withColumn("batch_id", F.lit(covered))
+        rows = base.unionByName(rows.filter(F.col("batch_id") > covered).select(*base.columns))
     last = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return last.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
@@ -103,19 +94,16 @@ def compact(spark: SparkSession, out: str, keys: list[str], values: list[str]) -
 
     The snapshot covers every batch written so far.  It is written to a
     new folder and counts only once complete, so a stream may keep
-    running meanwhile; batches are never removed by this.
+    running meanwhile; batches are never removed by this.  Without
+    batches since the newest snapshot, that one is returned.
     """
-    covered = spark.read.parquet(out).agg(F.max("batch_id")).first()[0]
-    if covered is None:
-        raise ValueError(f"no batches in {out}")
-    folder = f"{_snapshot_root(out)}/upto={covered}-{uuid.uuid4().hex[:12]}"
-    rows = spark.read.parquet(out).filter(F.col("batch_id") <= covered)
+    rows = spark.read.parquet(out)
+    covered = max(int(path.split("/batch_id=")[1].split("/")[0]) for path in rows.inputFiles())
     snapshot = _newest_snapshot(spark, out)
-    if snapshot is not None:
-        base = spark.read.parquet(snapshot[1]).withColumn("batch_id", F.lit(snapshot[0]))
-        rows = base.unionByName(rows.filter(F.col("batch_id") > snapshot[0]).select(*base.columns))
-    current = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    current.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).write.mode("errorifexists").parquet(folder)
+    if snapshot is not None and snapshot[0] >= covered:
+        return snapshot[1]
+    folder = f"{_snapshot_root(out)}/upto={covered}-{uuid.uuid4().hex[:12]}"
+    latest(spark, out, keys, values, covered).write.mode("errorifexists").parquet(folder)
     return folder
 
 

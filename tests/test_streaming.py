@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from drivestats.operators import failures, prepare
-from drivestats.streaming import alerts, ingest, totals
+from drivestats.streaming import alerts, ingest, silent, totals
 from tests.fixtures import landed
 
 # Made-up landed files: the second re-sends a reading late and repeats a line.
@@ -121,9 +121,34 @@ def test_totals_compact_on_their_own(spark, scratch):
     landing = os.path.join(scratch, "landing", "*")
     out, ck = os.path.join(scratch, "m"), os.path.join(scratch, "mk")
     rows = prepare.clean_readings(landed_stream(spark, landing))
-    totals.maintain(rows, ["model"], [F.sum("failure").alias("failures_count")], out, ck, compact_every=2)
+    totals.maintain(rows, ["model"], [F.sum("failure").alias("failures_count")], out, ck)
     assert os.path.isdir(out + "_snapshots")
     everything = parts[0].unionByName(parts[1]).unionByName(parts[2])
     assert _rows(totals.latest(spark, out, ["model"], ["failures_count"])) == _rows(
         failures.model_failure_totals(prepare.clean_readings(everything))
     )
+
+
+def test_totals_before_anything_has_landed(spark, scratch):
+    os.makedirs(os.path.join(scratch, "landing"))
+    args = (spark, os.path.join(scratch, "landing", "*"), os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+    assert totals.stream_daily_vault_failures(*args).count() == 0
+    a = _land(spark, scratch, "f_a.csv", FILE_A)
+    assert _rows(totals.stream_daily_vault_failures(*args)) == _rows(failures.daily_vault_failures(prepare.clean_readings(a)))
+
+
+def test_silent_drives_are_withdrawn_when_they_return_or_failed(spark, scratch):
+    args = (spark, os.path.join(scratch, "landing", "*"), os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+
+    def silent_now():
+        return {r["serial_number"]: (r["last_date"].day, r["vault_id"], r["silent_days"]) for r in silent.stream_silent_drives(*args).collect()}
+
+    _land(spark, scratch, "f_a.csv", [
+        ("2024-03-01", "back", "A", "0", "1"), ("2024-03-01", "failed", "A", "0", "1"),
+        ("2024-03-02", "gone", "A", None, "9"), ("2024-03-02", "gone", "A", "0", "8"), ("2024-03-01", "gone", "A", "0", "1"),
+        ("2024-03-03", "late", "A", "0", "1"), ("2024-03-05", "here", "A", "0", "1"), (None, "undated", "A", "0", "1")])
+    assert silent_now() == {"back": (1, 1, 4), "failed": (1, 1, 4), "gone": (2, 8, 3)}
+    _land(spark, scratch, "f_b.csv", [
+        ("2024-03-04", "back", "A", "0", "1"), ("2024-02-01", "failed", "A", "1", "1"), ("2024-03-06", "here", "A", "0", "1")])
+    assert silent_now() == {"gone": (2, 8, 4), "late": (3, 1, 3)}
+    assert silent_now() == {"gone": (2, 8, 4), "late": (3, 1, 3)}
