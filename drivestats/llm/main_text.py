@@ -4,7 +4,9 @@ A page is read as a sequence of text blocks.  A bidirectional LSTM sees
 each block's tag path and hashed words in the context of the whole page
 and decides whether the block belongs to the article.  The labeller is
 fitted on a bounded sample of pages whose markup names its parts; parts
-that the sample lacks are added from its own paragraphs.
+that the sample lacks are added from its own paragraphs.  In some of
+these pages the names around the article are hidden, so that articles are
+also found by their words and their place.
 
 A NULL or empty page has no text.  Broken markup is read as far as it
 goes.  Repeated rows give repeated results.
@@ -29,10 +31,14 @@ from drivestats.llm.common import with_fields
 
 #: The labeller is fitted on at most so many pages, chosen by hash.
 SAMPLE_PAGES = 300
-PATH_SLOTS, WORD_SLOTS = 96, 16
+#: Pages it learns from, counting those made from the sample.
+TRAINING_PAGES = 900
+#: Hash slots for names on a path that are not listed below, and for words.
+OTHER_SLOTS, WORD_SLOTS = 32, 16
 HIDDEN = 12
 PASSES = 12
-PAGES_AT_ONCE = 64
+#: Blocks that are labelled at a time, counting the padding of short pages; a longer page goes alone.
+BLOCKS_AT_ONCE = 8192
 MAIN_FROM = 0.5
 
 BLOCK_TAGS = frozenset(
@@ -45,6 +51,9 @@ ARTICLE_NAMES = frozenset("article main content post entry story".split())
 AROUND_NAMES = frozenset(
     "nav menu header footer aside sidebar notice cookie banner ad ads advert advertisement promo sponsored form "
     "comment comments reply related share social breadcrumb newsletter subscribe login popup modal".split())
+#: Listed names have a slot each.
+NAME_SLOTS = {name: slot for slot, name in enumerate(sorted(BLOCK_TAGS | ARTICLE_NAMES | AROUND_NAMES))}
+PATH_SLOTS = len(NAME_SLOTS) + OTHER_SLOTS
 
 
 class Block(NamedTuple):
@@ -117,7 +126,7 @@ def _slot(name: str, slots: int) -> int:
 
 @lru_cache(maxsize=20_000)
 def _path_slots(path: tuple[str, ...]) -> tuple[int, ...]:
-    return tuple({_slot(name, PATH_SLOTS) for name in path})
+    return tuple({NAME_SLOTS.get(name, len(NAME_SLOTS) + _slot(name, OTHER_SLOTS)) for name in path})
 
 
 def block_vector(block: Block) -> np.ndarray:
@@ -154,8 +163,7 @@ def _with_more_parts(blocks: list[Block], random: np.random.Generator) -> list[B
     names = sorted(AROUND_NAMES)
     article = [i for i, b in enumerate(blocks) if named_main(b.path)]
     out = list(blocks)
-    for _ in range(random.integers(1, 6)):
-        name = names[random.integers(len(names))]
+    for name in random.choice(names, random.integers(2, 9), replace=False).tolist():
         tag = name if name in BLOCK_TAGS else ("div", "section", "aside")[random.integers(3)]
         inner = ("p", "li", "div")[random.integers(3)]
         inside = article and random.random() < 0.4
@@ -164,22 +172,40 @@ def _with_more_parts(blocks: list[Block], random: np.random.Generator) -> list[B
         out[at:at] = [Block(path, texts[random.integers(len(texts))]) for _ in range(random.integers(1, 5))]
     if random.random() < 0.5:
         other = sorted(ARTICLE_NAMES)[random.integers(len(ARTICLE_NAMES))]
-        swap = (other,) if other in BLOCK_TAGS else ("div", other)
+        swap = (other,) if other in BLOCK_TAGS else (("div", "section")[random.integers(2)], other)
         out = [Block(tuple(n for p in b.path for n in (swap if p == "article" else (p,))), b.text) for b in out]
     return out
 
 
+def _labelled(blocks: list[Block]) -> tuple[list[Block], list[bool]]:
+    return blocks, [named_main(b.path) for b in blocks]
+
+
+def _without_names(page: tuple[list[Block], list[bool]], random: np.random.Generator) -> tuple[list[Block], list[bool]]:
+    """The page with its article in plain markup, or under a name that says nothing."""
+    blocks, labels = page
+    tag = ("div", "div", "section")[random.integers(3)]
+    plain = (tag,) if random.random() < 0.3 else (tag, f"x{random.integers(1000)}")
+
+    def hidden(path: tuple[str, ...]) -> tuple[str, ...]:
+        return tuple(n for name in path for n in (plain if name in ARTICLE_NAMES else (name,)))
+
+    return [Block(hidden(b.path), b.text) for b in blocks], labels
+
+
 def fit_labeller(pages: list[str | None]) -> lstm.Weights:
     random = np.random.default_rng(0)
-    read = [blocks for blocks in map(page_blocks, pages) if blocks]
-    read = sorted(read + [_with_more_parts(b, random) for b in read for _ in range(2)], key=len)
+    known = [blocks for blocks in map(page_blocks, pages) if blocks]
+    more = [_labelled(_with_more_parts(b, random)) for b in known for _ in range(TRAINING_PAGES // len(known) - 1)]
+    more[::2] = [_without_names(page, random) for page in more[::2]]
+    read = sorted([*map(_labelled, known), *more], key=lambda page: len(page[0]))
     batches = []
     for start in range(0, len(read), 32):
         part = read[start:start + 32]
-        x, mask = _padded(part)
+        x, mask = _padded([blocks for blocks, _ in part])
         labels = np.zeros_like(mask)
-        for row, blocks in enumerate(part):
-            labels[:len(blocks), row] = [named_main(b.path) for b in blocks]
+        for row, (blocks, main) in enumerate(part):
+            labels[:len(blocks), row] = main
         batches.append((x, mask, labels))
     random.shuffle(batches)
     return lstm.fit(batches, PATH_SLOTS + WORD_SLOTS + 1, HIDDEN, PASSES)
@@ -189,9 +215,10 @@ def main_texts(pages: list[str | None], weights: lstm.Weights) -> list[str]:
     """The blocks of each page that the labeller takes for the article, parted by blank lines."""
     read = [page_blocks(html) for html in pages]
     texts = [""] * len(read)
-    order = sorted(range(len(read)), key=lambda i: len(read[i]))
-    for start in range(0, len(order), PAGES_AT_ONCE):
-        rows = order[start:start + PAGES_AT_ONCE]
+    order = sorted(range(len(read)), key=lambda i: len(read[i]), reverse=True)
+    while order:
+        pages_at_once = max(1, BLOCKS_AT_ONCE // max(len(read[order[0]]), 1))
+        rows, order = order[:pages_at_once], order[pages_at_once:]
         found = lstm.chances(*_padded([read[i] for i in rows]), weights)
         for column, i in enumerate(rows):
             texts[i] = "\n\n".join(b.text for b, p in zip(read[i], found[:, column], strict=False) if p >= MAIN_FROM)
@@ -199,8 +226,11 @@ def main_texts(pages: list[str | None], weights: lstm.Weights) -> list[str]:
 
 
 def labeller_for(pages: DataFrame) -> lstm.Weights:
-    """Fit on a sample of ``pages``."""
-    rows = pages.select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES).collect()
+    """Fit on a sample of ``pages``, chosen by id, so that only the pages of the sample are moved."""
+    order = F.xxhash64("page_id"), F.col("page_id")
+    ids = [row["page_id"] for row in pages.select("page_id").orderBy(*order).limit(SAMPLE_PAGES).collect()]
+    chosen = F.coalesce(F.col("page_id").isin([i for i in ids if i is not None]), F.lit(None in ids))
+    rows = pages.select("page_id", "html").where(chosen).orderBy(*order, "html").limit(SAMPLE_PAGES).collect()
     return fit_labeller([row["html"] for row in sorted(rows, key=lambda r: (r["page_id"] is None, r["page_id"], r["html"] or ""))])
 
 
