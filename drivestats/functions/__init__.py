@@ -1,4 +1,4 @@
-"""Column expressions built from Spark's built-in functions only."""
+"""Column expressions, built from Spark's built-in functions except for :mod:`drivestats.functions.poisson`."""
 
 from drivestats.functions.parsing import (
     plain_digits,
