@@ -2,11 +2,11 @@
 
 A line is identified by ``(source_file, line_no)``.  Each micro-batch:
 
-1. drops repeats inside the batch (one aggregate per line id, with
-   copies collapsed in each task before the shuffle);
+1. brings stretches of lines of a file together and drops repeats among them;
 2. drops lines already ingested, by an anti-join with the curated and
    quarantine tables, reading only the ``source_file`` partitions the
    batch touches, since a line id can only repeat within its own file;
+   files that are new to both tables need no join;
 3. appends valid lines to the curated table and invalid ones, with the
    reason, to the quarantine table, both partitioned by ``source_file``.
 
@@ -21,10 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivestats.operators.prepare import clean_readings, quarantine_invalid_readings
+from drivestats.schema import READING_COLUMNS
 from drivestats.session import persisted
 from drivestats.streaming.source import landed_stream, run_until_caught_up
 
 LINE_ID = ["source_file", "line_no"]
+#: Lines of a file that are written together, so that a batch leaves few files.
+STRETCH_LINES = 250_000
 CURATED_COLUMNS = ["source_file", "line_no", "date", "serial_number", "model", "failure", "vault_id"]
 CURATED_LINES_SCHEMA = (
     "source_file string, line_no bigint, date date, serial_number string, model string, failure int, vault_id int"
@@ -48,13 +51,15 @@ def _seen(spark: SparkSession, roots: list[str], files: list[str]) -> DataFrame
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, curated: str, quarantine: str) -> None:
     """Apply one micro-batch of landed lines to the curated and quarantine tables."""
-    lines = batch.dropDuplicates(LINE_ID)
-    files = [r["source_file"] for r in lines.select("source_file").distinct().collect()]
+    files = [r["source_file"] for r in batch.select("source_file").distinct().collect()]
     if not files:
         return
+    lines = batch.select(*READING_COLUMNS, *LINE_ID)
     seen = _seen(spark, [curated, quarantine], files)
-    if seen is not None:
-        lines = lines.join(seen.distinct(), LINE_ID, "left_anti")
+    if seen is not None and not seen.isEmpty():
+        lines = lines.join(seen, LINE_ID, "left_anti")
+    stretches = lines.withColumn("stretch", F.floor(F.col("line_no") / STRETCH_LINES)).repartition("source_file", "stretch")
+    lines = stretches.dropDuplicates([*LINE_ID, "stretch"]).drop("stretch")
     with persisted(lines) as new_lines:
         good = clean_readings(new_lines, "source_file", "line_no").select(*CURATED_COLUMNS)
         good.write.mode("append").partitionBy("source_file").parquet(curated)
@@ -62,7 +67,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, curated: str, quarantine
 
 
 def stream_ingest_dedup(
-    spark: SparkSession, landing: str, curated: str, quarantine: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, curated: str, quarantine: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Ingest everything landed so far and return the curated table."""
     stream = landed_stream(spark, landing, files_per_batch)

@@ -8,18 +8,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from drivestats.schema import RAW_SCHEMA
 
 
-def landed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+#: Bytes of landed files that one micro-batch takes in, unless it is told a number of files.
+BATCH_SIZE = 256 * 1024 * 1024
+
+
+def landed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed reading files (Parquet, all-text schema) as an unbounded stream.
 
     ``landing`` may be a folder or a glob such as ``<dir>/*``.  Files are
-    taken in arrival order, at most ``max_files_per_trigger`` per
-    micro-batch, so one landed file is one batch by default.
+    taken in arrival order.  Each micro-batch has a fixed cost, so it takes
+    as many files as make up :data:`BATCH_SIZE`, or at most
+    ``max_files_per_trigger`` files if that is given.
     """
-    return (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing)
-    )
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_SIZE)
+    return spark.readStream.schema(RAW_SCHEMA).option(*limit).parquet(landing)
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -152,3 +152,9 @@ def test_silent_drives_are_withdrawn_when_they_return_or_failed(spark, scratch):
         ("2024-03-04", "back", "A", "0", "1"), ("2024-02-01", "failed", "A", "1", "1"), ("2024-03-06", "here", "A", "0", "1")])
     assert silent_now() == {"gone": (2, 8, 4), "late": (3, 1, 3)}
     assert silent_now() == {"gone": (2, 8, 4), "late": (3, 1, 3)}
+
+
+def test_ingest_writes_few_files(spark, scratch):
+    _land(spark, scratch, "f_a.csv", [("2024-03-01", f"S{i}", "A", "0", "1") for i in range(500)])
+    curated = ingest.stream_ingest_dedup(spark, os.path.join(scratch, "landing", "*"), *(os.path.join(scratch, d) for d in ("c", "q", "ck")))
+    assert curated.count() == 500 and len(curated.inputFiles()) == 1
