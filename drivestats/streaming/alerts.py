@@ -1,6 +1,7 @@
 """One alert per day and vault when its failures first reach a threshold.
 
-Files are taken in the order they arrived, lines by number.  State per
+Files are taken in the order they arrived, which their modification times
+tell, lines by number.  State per
 ``(date, vault_id)`` is the running failure sum and whether the alert has
 fired; a group's rows in each micro-batch are put in arrival order and
 the first row whose running sum reaches the threshold raises the alert.
@@ -32,7 +33,7 @@ def _alert_function(threshold: int):
     def on_rows(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         total, alerted = state.get if state.exists else (0, False)
         rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["source_file", "line_no"], kind="stable")
+        rows = rows.sort_values(["arrived_at", "source_file", "line_no"], kind="stable")
         failures = rows["failure"].fillna(0).astype("int64")
         running = total + failures.cumsum()
         if not alerted:
@@ -55,7 +56,7 @@ def _alert_function(threshold: int):
 
 
 def failure_alerts(rows: DataFrame, threshold: int = 2) -> DataFrame:
-    """Streaming alerts over validated rows carrying ``source_file`` and ``line_no``."""
+    """Streaming alerts over validated rows carrying ``arrived_at``, ``source_file`` and ``line_no``."""
     rows = rows.filter(F.col("date").isNotNull())
     if threshold > 0:
         rows = rows.filter(F.col("failure") != 0)
@@ -65,10 +66,11 @@ def failure_alerts(rows: DataFrame, threshold: int = 2) -> DataFrame:
 
 
 def stream_failure_alerts(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, threshold: int = 2, files_per_batch: int = 1
+    spark: SparkSession, landing: str, out: str, checkpoint: str, threshold: int = 2, files_per_batch: int | None = None
 ) -> DataFrame:
     """Raise the alerts for everything landed so far and return all alerts."""
-    rows = clean_readings(landed_stream(spark, landing, files_per_batch), "source_file", "line_no")
+    arrived = F.col("_metadata.file_modification_time").alias("arrived_at")
+    rows = clean_readings(landed_stream(spark, landing, files_per_batch), "source_file", "line_no", arrived)
     writer = failure_alerts(rows, threshold).writeStream.format("parquet").option("path", out).outputMode("append")
     run_until_caught_up(writer, checkpoint)
     return spark.read.schema(ALERT_SCHEMA).parquet(out)

@@ -154,6 +154,16 @@ def test_silent_drives_are_withdrawn_when_they_return_or_failed(spark, scratch):
     assert silent_now() == {"gone": (2, 8, 4), "late": (3, 1, 3)}
 
 
+def test_files_that_wait_are_taken_together_in_order_of_arrival(spark, scratch):
+    # The first file to arrive sorts last by name.
+    _land(spark, scratch, "z.csv", [("2024-03-01", "S1", "A", "1", "1"), ("2024-03-01", "S2", "A", "1", "1")])
+    _land(spark, scratch, "a.csv", [("2024-03-01", "S3", "A", "1", "1"), ("2024-03-01", "S4", "A", "1", "1")])
+    landing, ck = os.path.join(scratch, "landing", "*"), os.path.join(scratch, "ck")
+    fired = alerts.stream_failure_alerts(spark, landing, os.path.join(scratch, "alerts"), ck).collect()
+    assert [(r["source_file"], r["line_no"], r["failures_at_alert"]) for r in fired] == [("z.csv", 3, 2)]
+    assert [name for name in os.listdir(os.path.join(ck, "commits")) if name.isdigit()] == ["0"]
+
+
 def test_ingest_writes_few_files(spark, scratch):
     _land(spark, scratch, "f_a.csv", [("2024-03-01", f"S{i}", "A", "0", "1") for i in range(500)])
     curated = ingest.stream_ingest_dedup(spark, os.path.join(scratch, "landing", "*"), *(os.path.join(scratch, d) for d in ("c", "q", "ck")))
