@@ -19,7 +19,7 @@ from drivestats.streaming.totals import latest, maintain
 
 
 def stream_silent_drives(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, min_days: int = 3, files_per_batch: int = 1
+    spark: SparkSession, landing: str, out: str, checkpoint: str, min_days: int = 3, files_per_batch: int | None = None
 ) -> DataFrame:
     """Take in everything landed so far and return the drives that are silent for ``min_days`` or more."""
     rows = clean_readings(landed_stream(spark, landing, files_per_batch)).where(
