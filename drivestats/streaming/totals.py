@@ -113,7 +113,7 @@ def stream_daily_vault_failures(
     out: str,
     checkpoint: str,
     counts: Iterable[int] = DEFAULT_COUNTS,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Days and vaults with exactly one of ``counts`` failures, kept up to
     date as readings stream in; returns the current result.
@@ -130,7 +130,7 @@ def stream_daily_vault_failures(
 
 
 def stream_model_failure_totals(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Running failure totals per model; the ranking is their top k."""
     rows = clean_readings(landed_stream(spark, landing, files_per_batch))
@@ -139,7 +139,7 @@ def stream_model_failure_totals(
 
 
 def stream_vault_rankings(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, k: int = 10, files_per_batch: int = 1
+    spark: SparkSession, landing: str, out: str, checkpoint: str, k: int = 10, files_per_batch: int | None = None
 ) -> DataFrame:
     """The top-``k`` vault ranking with failed model lists over streaming readings.
 
