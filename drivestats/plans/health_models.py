@@ -4,7 +4,9 @@ profiles by clustering.
 Both train with Spark ML on features built by DataFrame operations: one
 row per drive day, counters of that day, and running maxima over the
 drive's earlier days (a window per drive, bounded by the day span).
-Trained models are saved, so scoring can be repeated without training.
+Training passes over the features many times, so they are written once,
+beside the model, and read from there.  Trained models are saved, so
+scoring can be repeated without training.
 """
 
 from __future__ import annotations
@@ -44,13 +46,20 @@ def drive_days(readings: DataFrame) -> DataFrame:
     (:func:`drivestats.operators.prepare.with_counters`).
     """
     rows = readings.filter(F.col("date").isNotNull() & F.col("serial_number").isNotNull())
-    return rows.groupBy("serial_number", "date").agg(
+    # With each drive in one place, what follows its days needs no shuffle of its own.
+    return rows.repartition("serial_number").groupBy("serial_number", "date").agg(
         F.min("model").alias("model"),
         F.max(F.when(F.col("failure") == 1, 1).otherwise(0)).alias("failed"),
         *[F.max(c).alias(c) for c in COUNTERS],
     )
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as the new Parquet folder ``path``."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def risk_features(days: DataFrame, horizon: int = 7) -> DataFrame:
     """Drive-day features from that day and earlier ones, and the label:
     whether the drive fails on that day or within ``horizon`` days after."""
@@ -87,7 +96,7 @@ def failure_risk_model(readings: DataFrame, model_path: str, horizon: int = 7, s
     saved to ``model_path``.  Returns ``date, serial_number, risk, label``
     for every scored drive day.
     """
-    feats = risk_features(drive_days(readings), horizon)
+    feats = _written(risk_features(drive_days(readings), horizon), f"{model_path}-features")
     score_from = scoring_start(feats).first()["score_from"]
     numeric = _numeric_features(feats)
     feats = feats.fillna(-1, numeric).fillna("(no model)", ["model"])
@@ -122,6 +131,7 @@ def drive_health_clusters(readings: DataFrame, model_path: str, k: int = 5, seed
         "serial_number", "model", F.col("date").alias("last_date"),
         *[F.log1p(F.greatest(F.coalesce(F.col(c), F.lit(0)), F.lit(0))).alias(f"log_{c}") for c in COUNTERS],
     )
+    logged = _written(logged, f"{model_path}-features")
     inputs = [f"log_{c}" for c in COUNTERS]
     pipeline = Pipeline(
         stages=[

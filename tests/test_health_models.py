@@ -37,3 +37,8 @@ def test_health_clusters_cover_every_drive(spark, tables, scratch):
     drives = readings.filter("serial_number IS NOT NULL AND date IS NOT NULL").select("serial_number").distinct()
     assert clusters.count() == drives.count()
     assert {r["cluster"] for r in clusters.select("cluster").distinct().collect()} <= set(range(4))
+
+
+def test_features_are_written_once_and_read_from_there(spark, small_tables, scratch):
+    clusters = health_models.drive_health_clusters(_readings(spark, small_tables), os.path.join(scratch, "clusters"), k=2)
+    assert clusters.inputFiles() and all("/clusters-features/" in f for f in clusters.inputFiles())
