@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivestats.plans.incremental import FINAL_TABLE_SQL
+from drivestats.session import tasks_for
 
 CHANGES = ["added", "failed", "removed"]
 
@@ -19,9 +20,12 @@ def vault_drive_ledger(curated: DataFrame) -> DataFrame:
     it to the other.  A drive that just stops reporting is removed on the
     day after, unless the table ends there.
 
-    Drives are followed in one window each, bounded by the day span.  The
-    running total then works on one row per day and vault.
+    Drives are followed in one window each, bounded by the day span, in as
+    many tasks as the rows need.  The running total then works on one row per
+    day and vault.
     """
+    rows, latest = curated.agg(F.count("*"), F.max("date")).first()
+    curated = curated.repartition(tasks_for(curated.sparkSession, rows), "serial_number")
     drive = Window.partitionBy("serial_number").orderBy("date")
     failed = F.coalesce(F.col("failure") == 1, F.lit(False))
     days = curated.select(
@@ -41,7 +45,6 @@ def vault_drive_ledger(curated: DataFrame) -> DataFrame:
         change(F.col("failed"), F.col("date"), F.col("vault_id"), "failed"),
         change(F.col("last") & ~F.col("failed"), F.date_add("date", 1), F.col("vault_id"), "removed"),
     ))
-    latest = curated.agg(F.max("date")).first()[0]
     counts = days.select(F.explode(changes).alias("c")).select("c.*").where(F.col("date") <= F.lit(latest)).groupBy(
         "date", "vault_id").agg(*[F.count_if(F.col("change") == c).alias(c) for c in CHANGES])
     so_far = Window.partitionBy("vault_id").orderBy("date")
