@@ -7,6 +7,12 @@ drive's earlier days (a window per drive, bounded by the day span).
 Training passes over the features many times, so they are written once,
 beside the model, and read from there.  Trained models are saved, so
 scoring can be repeated without training.
+
+Trees only ask on which side of a bound a value lies.  So the classifier's
+features are cut into ranges first, and drive days that agree in all of
+them train as one row that weighs as much as they do.  Every drive day
+counts, but the trees pass over far fewer rows, whose number soon stops
+growing with the table.
 """
 
 from __future__ import annotations
@@ -14,11 +20,13 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from drivestats.session import tasks_for
+
 COUNTERS = (
     "s5_reallocated_sectors",
     "s187_uncorrectable_errors",
@@ -37,6 +45,8 @@ ERROR_COUNTERS = (
     "s198_offline_uncorrectable",
     "s199_crc_errors",
 )
+#: Ranges that half of the bounds of a feature would make; a tree looks at up to 32 in all.
+HALF = 16
 
 
 def drive_days(readings: DataFrame) -> DataFrame:
@@ -88,6 +98,22 @@ def scoring_start(days: DataFrame, window_days: int = 7) -> DataFrame:
     return last.agg(F.min("date").alias("score_from"))
 
 
+def value_ranges(df: DataFrame, features: list[str]) -> Bucketizer:
+    """Cuts each feature ``c`` into at most 32 ranges, numbered in ``c_range``.
+
+    Half of the bounds split all rows evenly, the others those above 0, so
+    a counter that is mostly 0 keeps its few high values apart.
+    """
+    every = [i / HALF for i in range(1, HALF)]
+    above = [i / (HALF - 1) for i in range(HALF - 1)]
+    found = df.agg(*[
+        F.percentile_approx(value, shares, 1000).alias(f"{c}_{name}") for c in features
+        for name, value, shares in (("every", F.col(c), every), ("above", F.when(F.col(c) > 0, F.col(c)), above))]).first()
+    bounds = [sorted({0.0, *map(float, found[f"{c}_every"] or []), *map(float, found[f"{c}_above"] or [])}) for c in features]
+    return Bucketizer(inputCols=features, outputCols=[f"{c}_range" for c in features],
+                      splitsArray=[[-float("inf"), *b, float("inf")] for b in bounds])
+
+
 def failure_risk_model(readings: DataFrame, model_path: str, horizon: int = 7, seed: int = 7) -> DataFrame:
     """Train on drive days before the last week and score the last week.
 
@@ -102,15 +128,20 @@ def failure_risk_model(readings: DataFrame, model_path: str, horizon: int = 7, s
     feats = feats.fillna(-1, numeric).fillna("(no model)", ["model"])
     train = feats.filter(F.col("date") < F.date_sub(F.lit(score_from), horizon))
     score = feats.filter(F.col("date") >= F.lit(score_from))
+    ranges = value_ranges(train, numeric)
+    inputs = ranges.getOutputCols()
+    alike = ranges.transform(train).groupBy("model", "label", *inputs).agg(F.count("*").cast("double").alias("drive_days"))
+    alike = _written(alike, f"{model_path}-training")
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="model", outputCol="model_ix", handleInvalid="keep"),
             OneHotEncoder(inputCols=["model_ix"], outputCols=["model_vec"], handleInvalid="keep"),
-            VectorAssembler(inputCols=numeric + ["model_vec"], outputCol="features"),
-            GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=seed),
+            VectorAssembler(inputCols=inputs + ["model_vec"], outputCol="features"),
+            GBTClassifier(labelCol="label", featuresCol="features", weightCol="drive_days", maxIter=40, maxDepth=4, seed=seed),
         ]
     )
-    model = pipeline.fit(train)
+    fitted = pipeline.fit(alike.repartition(tasks_for(alike.sparkSession, alike.count())))
+    model = PipelineModel([ranges, *fitted.stages])
     model.write().save(model_path)
     scored = PipelineModel.load(model_path).transform(score)
     return scored.select(

@@ -29,6 +29,19 @@ def test_risk_model_scores_last_week_with_auc(spark, tables, scratch):
         scored.withColumn("label", F.col("label").cast("double"))
     )
     assert auc >= 0.7
+    # Drive days that are alike train as one row, and each of them counts.
+    days = spark.read.parquet(f"{path}-features")
+    training = spark.read.parquet(f"{path}-training")
+    earlier = days.where(F.col("date") < F.date_sub(F.lit(min(dates)), 7)).count()
+    assert training.agg(F.sum("drive_days")).first()[0] == earlier > training.count()
+
+
+def test_ranges_keep_rare_high_values_apart(spark):
+    # Made-up counters: missing, mostly 0 and a few errors.
+    values = [-1] * 5 + [0] * 1000 + [1, 2, 50, 900]
+    ranges = health_models.value_ranges(df := spark.createDataFrame([(v,) for v in values], "errors long"), ["errors"])
+    found = {r["errors"]: r["errors_range"] for r in ranges.transform(df).distinct().collect()}
+    assert len(set(found.values())) == len(found) <= 32
 
 
 def test_health_clusters_cover_every_drive(spark, tables, scratch):
